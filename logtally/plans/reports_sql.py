@@ -139,3 +139,21 @@ SETTINGS_VALIDATION_SQL = None  # Java regex validity has no DuckDB equivalent.
 # Line timestamps need the manifest and host clocks.
 HOST_LEVEL_COUNTS_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT host, level, count(*) AS cnt FROM parsed WHERE {COUNTED} GROUP BY host, level"""
+
+FILE_MANIFEST_RECONCILIATION_SQL = """
+WITH l AS (SELECT file_path, count(DISTINCT byte_offset) AS lines, count(*) AS deliveries FROM log_lines GROUP BY file_path),
+f AS (SELECT DISTINCT file_path FROM log_files)
+SELECT coalesce(f.file_path, l.file_path) AS file_path,
+       f.file_path IS NOT NULL AS listed,
+       coalesce(l.lines, 0) AS lines,
+       coalesce(l.deliveries, 0) AS deliveries,
+       CASE WHEN f.file_path IS NOT NULL AND coalesce(l.lines, 0) > 0 THEN 'ok'
+            WHEN f.file_path IS NULL THEN 'unlisted' ELSE 'empty' END AS status
+FROM f FULL OUTER JOIN l ON f.file_path = l.file_path"""
+
+FEED_BATCH_RECONCILIATION_SQL = """
+WITH f AS (SELECT file_path, byte_offset, max(value) AS fv FROM line_feed GROUP BY ALL),
+b AS (SELECT file_path, byte_offset, max(value) AS bv FROM log_lines GROUP BY ALL)
+SELECT f.file_path, f.byte_offset, b.file_path IS NOT NULL AS in_batch,
+       CASE WHEN f.fv IS NOT NULL AND b.bv IS NOT NULL THEN f.fv = b.bv END AS same_value
+FROM f LEFT JOIN b ON f.file_path = b.file_path AND f.byte_offset = b.byte_offset"""
