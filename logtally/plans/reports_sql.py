@@ -157,3 +157,12 @@ b AS (SELECT file_path, byte_offset, max(value) AS bv FROM log_lines GROUP BY AL
 SELECT f.file_path, f.byte_offset, b.file_path IS NOT NULL AS in_batch,
        CASE WHEN f.fv IS NOT NULL AND b.bv IS NOT NULL THEN f.fv = b.bv END AS same_value
 FROM f LEFT JOIN b ON f.file_path = b.file_path AND f.byte_offset = b.byte_offset"""
+
+INCREMENTAL_LOG_INGEST_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT t.file_path, t.byte_offset, t.host, f.log_date, t.time_text, t.level, t.message, t.time_ms
+FROM timed t JOIN log_files f ON t.file_path = f.file_path WHERE f.landed_at IS NOT NULL"""
+
+PARSED_LINES_UPSERT_SQL = """
+SELECT file_path, byte_offset, min(host) AS host, max(value) AS value, count(DISTINCT line_id) AS deliveries,
+       min(shipped_at) AS first_shipped_at, max(shipped_at) AS last_shipped_at
+FROM log_lines GROUP BY file_path, byte_offset"""
