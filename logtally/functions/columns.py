@@ -17,6 +17,9 @@ DEFAULT_PATTERN = "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 # millisecond fields of one to nine digits each, text after the fraction ignored.
 TIME_PREFIX_REGEX = r"^(\d{1,9}:\d{1,9}:\d{1,9}\.\d{1,9})(?!\d)"
 
+# The byte-order mark some files start with.
+BOM = "\ufeff"
+
 SECONDS_PER_DAY = 86400
 MS_PER_DAY = 86_400_000
 
@@ -26,8 +29,9 @@ def _c(col: str | Column) -> Column:
 
 
 def strip_bom(value: str | Column) -> Column:
-    """Remove one leading U+FEFF byte-order mark."""
-    return F.regexp_replace(_c(value), "^\\x{FEFF}", "")
+    """Remove one leading U+FEFF byte-order mark (a prefix test, not a regex)."""
+    v = _c(value)
+    return F.when(v.startswith(BOM), F.substring(v, 2, 1 << 30)).otherwise(v)
 
 
 def trimmed(value: str | Column) -> Column:
@@ -77,13 +81,19 @@ def time_of_day_ms(time_text: str | Column) -> Column:
     Fields may overflow (25:00:00.000 is 90,000,000) and the fraction is a whole
     number of milliseconds, so ``10:00:00.123456`` adds 123,456 ms.
     """
-    prefix = F.regexp_extract(_c(time_text), TIME_PREFIX_REGEX, 1)
+    tt = _c(time_text)
+    prefix = F.regexp_extract(tt, TIME_PREFIX_REGEX, 1)
     h = F.substring_index(prefix, ":", 1).cast("long")
     m = F.substring_index(F.substring_index(prefix, ":", 2), ":", -1).cast("long")
     rest = F.substring_index(prefix, ":", -1)
     s = F.substring_index(rest, ".", 1).cast("long")
     f = F.substring_index(rest, ".", -1).cast("long")
-    return F.when(prefix != "", h * 3_600_000 + m * 60_000 + s * 1000 + f)
+    return F.when(time_parses(tt), h * 3_600_000 + m * 60_000 + s * 1000 + f)
+
+
+def time_parses(time_text: str | Column) -> Column:
+    """True when :func:`time_of_day_ms` is not null: one regex test, cheap to use in filters."""
+    return F.coalesce(_c(time_text).rlike(TIME_PREFIX_REGEX), F.lit(False))
 
 
 def time_slot(time_ms: str | Column, interval_seconds: int = 5, utc_offset_seconds: int = 0) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import (
     DEFAULT_PATTERN,
     bucket_label,
-    check_interval,
     level_equals_ignore_case,
     n_tokens,
     time_of_day_ms,
+    time_parses,
     time_slot,
     token_level,
     token_message,
@@ -103,12 +103,10 @@ def counted_lines(
     """
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}, got {on_malformed!r}")
-    if timed:
-        logs = with_time_of_day(logs)
     hit = matches(pattern)
     usable = F.col("n_tokens") >= 3
     if timed:
-        usable = usable & F.col("time_ms").isNotNull()
+        usable = usable & time_parses("time_text")
     keep = hit & usable
     if level is not None:
         keep = keep & level_equals_ignore_case("level", level)
@@ -122,7 +120,8 @@ def counted_lines(
         )
     else:
         cond = keep
-    return logs.where(cond)
+    kept = logs.where(cond)
+    return with_time_of_day(kept) if timed else kept
 
 
 def one_per_line(df: DataFrame, key: Sequence[str] | None, columns: Sequence[str]) -> DataFrame:
@@ -138,13 +137,6 @@ def one_per_line(df: DataFrame, key: Sequence[str] | None, columns: Sequence[str
     return df.select(*cols).distinct()
 
 
-def check_pattern_and_interval(pattern: str | None, interval_seconds: int | None = None) -> None:
-    if pattern is None:
-        raise ValueError("pattern must not be null")
-    if interval_seconds is not None:
-        check_interval(interval_seconds)
-
-
 __all__ = [
     "parse_logs",
     "matches",

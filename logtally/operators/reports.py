@@ -43,11 +43,11 @@ def counted_slots(
     on_malformed: str = "drop",
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per counted line with ``slot``, ``level``, ``time_ms`` and ``extra`` columns."""
+    """One row per counted line with ``slot``, ``level`` and the ``extra`` columns."""
     check_interval(interval_seconds)
     lines = counted_lines(logs, pattern, timed=True, level=level, on_malformed=on_malformed)
     lines = with_time_slot(lines, interval_seconds, utc_offset_seconds)
-    return one_per_line(lines, key, ["slot", "level", "time_ms", *extra])
+    return one_per_line(lines, key, ["slot", "level", *extra])
 
 
 def count_by_interval_level(

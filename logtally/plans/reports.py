@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import DEFAULT_PATTERN, check_interval, level_equals_ignore_case
+from logtally.functions.columns import DEFAULT_PATTERN, check_interval, level_equals_ignore_case, strip_bom
 from logtally.functions.settings import validate_settings
 from logtally.operators import reports as R
 from logtally.operators.ordering import with_position
@@ -49,7 +49,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed physical lines with a non-null value, one row per (file_path, byte_offset)."""
     deliveries = tables.log_lines(spark, data_dir).where(F.col("value").isNotNull())
     distinct = deliveries.select(*KEY, "host", "value").distinct()
-    return parse_logs(distinct.withColumn("value", F.regexp_replace("value", "^\\x{FEFF}", "")))
+    return parse_logs(distinct.withColumn("value", strip_bom("value")))
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
