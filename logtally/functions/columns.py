@@ -50,6 +50,18 @@ def n_tokens(value: str | Column) -> Column:
     )
 
 
+def has_tokens(value: str | Column, k: int) -> Column:
+    """True when the trimmed line has at least ``k`` tokens; looks only as far as the (k-1)-th space."""
+    t = trimmed(value)
+    if k <= 0:
+        return t.isNotNull()
+    found = F.lit(0)
+    for _ in range(k - 1):
+        found = F.call_function("locate", F.lit(" "), t, found + 1)
+        found = F.when(found > 0, found)
+    return F.coalesce((t != "") & found.isNotNull(), F.lit(False))
+
+
 def token_time_text(value: str | Column) -> Column:
     """Token 0 of a non-empty line."""
     t = trimmed(value)

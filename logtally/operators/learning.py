@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import MS_PER_DAY, bucket_label, level_equals_ignore_case
+from logtally.operators.sequences import OFFSET_CHUNK_BYTES, chunk_of, with_last_non_null
 
 MINUTE_COUNTS = ("lines", "errors", "warns", "fatals", "traces", "others")
 
@@ -40,16 +41,18 @@ def minute_features(lines: DataFrame) -> DataFrame:
     have no time of their own and count toward the minute of the timed line
     before them.
     """
-    w_file = Window.partitionBy("file_path").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
     is_cont = F.col("value").startswith("\t") | F.col("value").startswith("Caused by: ")
     timed_ok = F.col("time_ms").isNotNull() & (F.col("time_ms") < MS_PER_DAY)
-    carried = lines.select(
+    marked = lines.select(
         "file_path",
+        "byte_offset",
         "level",
         is_cont.alias("cont"),
         timed_ok.alias("timed"),
-        F.last(F.when(timed_ok, F.col("time_ms")), ignorenulls=True).over(w_file).alias("t"),
+        F.when(timed_ok, F.col("time_ms")).alias("own_t"),
+        chunk_of("byte_offset", OFFSET_CHUNK_BYTES).alias("_chunk"),
     )
+    carried = with_last_non_null(marked, ["file_path"], "_chunk", ["byte_offset"], "own_t", "t")
     own = carried.where("timed")
     per_min = own.groupBy("file_path", F.call_function("div", F.col("t"), F.lit(60000)).alias("minute_of_day")).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import (
     DEFAULT_PATTERN,
     bucket_label,
+    has_tokens,
     level_equals_ignore_case,
     n_tokens,
     time_of_day_ms,
@@ -104,7 +105,7 @@ def counted_lines(
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}, got {on_malformed!r}")
     hit = matches(pattern)
-    usable = F.col("n_tokens") >= 3
+    usable = has_tokens(value_col, 3)
     if timed:
         usable = usable & time_parses("time_text")
     keep = hit & usable

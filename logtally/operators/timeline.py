@@ -26,6 +26,14 @@ from logtally.functions.columns import (
 )
 from logtally.operators.ordering import with_position
 from logtally.operators.records import counted_lines, one_per_line
+from logtally.operators.sequences import (
+    OFFSET_CHUNK_BYTES,
+    TIME_CHUNK_MS,
+    chunk_of,
+    with_last_non_null,
+    with_previous,
+    with_running_sum,
+)
 
 KEY = ("file_path", "byte_offset")
 HALF_DAY_MS = 43_200_000
@@ -170,10 +178,11 @@ def zero_filled_interval_counts(logs: DataFrame, interval_seconds: int = 5, *, k
 def error_burst_sessions(logs: DataFrame, gap_ms: int = 30_000) -> DataFrame:
     """Per file, error lines grouped into sessions split by gaps longer than ``gap_ms``."""
     lines = counted_timed(logs, level="ERROR", columns=("file_path", "byte_offset", "time_ms"))
-    w = Window.partitionBy("file_path").orderBy("time_ms", "byte_offset")
-    starts = lines.withColumn(
-        "new", F.when(F.col("time_ms") - F.lag("time_ms").over(w) <= gap_ms, 0).otherwise(1)
-    ).withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    lines = lines.withColumn("_chunk", chunk_of("time_ms", TIME_CHUNK_MS))
+    order = ["time_ms", "byte_offset"]
+    prev = with_previous(lines, ["file_path"], "_chunk", order, "time_ms", "_prev")
+    flagged = prev.withColumn("new", F.when(F.col("time_ms") - F.col("_prev") <= gap_ms, 0).otherwise(1))
+    starts = with_running_sum(flagged, ["file_path"], "_chunk", order, "new", "session")
     return starts.groupBy("file_path", "session").agg(
         F.min("time_ms").alias("session_start_ms"),
         F.max("time_ms").alias("session_end_ms"),
@@ -232,9 +241,10 @@ def out_of_order_lines(lines: DataFrame, max_drop_ms: int = HOUR_MS) -> DataFram
     ``lines`` holds one row per physical line with ``file_path``, ``byte_offset``
     and ``time_ms``.
     """
-    timed = lines.where(F.col("time_ms").isNotNull())
-    w = Window.partitionBy("file_path").orderBy("byte_offset")
-    with_prev = timed.withColumn("prev_time_ms", F.lag("time_ms").over(w))
+    timed = lines.where(F.col("time_ms").isNotNull()).withColumn(
+        "_chunk", chunk_of("byte_offset", OFFSET_CHUNK_BYTES)
+    )
+    with_prev = with_previous(timed, ["file_path"], "_chunk", ["byte_offset"], "time_ms", "prev_time_ms")
     late = with_prev.withColumn("lateness_ms", F.col("prev_time_ms") - F.col("time_ms")).where(
         F.col("lateness_ms").between(1, max_drop_ms)
     )
@@ -248,12 +258,13 @@ def day_shifts(lines: DataFrame) -> DataFrame:
     and ``time_ms``; only times within one day take part. A drop of more than
     twelve hours from the previous taking-part line is a rollover.
     """
-    part = lines.where(F.col("time_ms").between(0, MS_PER_DAY - 1))
-    w = Window.partitionBy("file_path").orderBy("byte_offset")
-    roll = F.when(F.lag("time_ms").over(w) - F.col("time_ms") > HALF_DAY_MS, 1).otherwise(0)
-    return part.withColumn("_roll", roll).withColumn(
-        "day_shift", F.sum("_roll").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).drop("_roll")
+    part = lines.where(F.col("time_ms").between(0, MS_PER_DAY - 1)).withColumn(
+        "_chunk", chunk_of("byte_offset", OFFSET_CHUNK_BYTES)
+    )
+    prev = with_previous(part, ["file_path"], "_chunk", ["byte_offset"], "time_ms", "_prev")
+    rolls = prev.withColumn("_roll", F.when(F.col("_prev") - F.col("time_ms") > HALF_DAY_MS, 1).otherwise(0))
+    shifted = with_running_sum(rolls, ["file_path"], "_chunk", ["byte_offset"], "_roll", "day_shift")
+    return shifted.withColumn("day_shift", F.col("day_shift").cast("int")).drop("_roll", "_prev", "_chunk")
 
 
 def event_timestamp_ms(log_date: Column, day_shift: Column, time_ms: Column, offset_seconds: Column) -> Column:
@@ -378,16 +389,16 @@ def stack_traces(lines: DataFrame) -> DataFrame:
     """
     is_cont = F.col("value").startswith("\t") | F.col("value").startswith("Caused by: ")
     is_event = ~is_cont & (F.rtrim("value") != "")
-    w = Window.partitionBy("file_path").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
-    marked = lines.select(
+    relevant = lines.where(is_cont | is_event).select(
         "file_path",
         "byte_offset",
         "value",
         is_cont.alias("cont"),
-        F.last(F.when(is_event, F.col("byte_offset")), ignorenulls=True).over(w).alias("anchor"),
-        F.last(F.when(is_event, F.struct(F.col("level").alias("level"))), ignorenulls=True).over(w).alias("a"),
+        F.when(is_event, F.struct(F.col("byte_offset").alias("at"), F.col("level").alias("level"))).alias("ev"),
+        chunk_of("byte_offset", OFFSET_CHUNK_BYTES).alias("_chunk"),
     )
-    conts = marked.where(F.col("cont") & F.col("anchor").isNotNull())
+    marked = with_last_non_null(relevant, ["file_path"], "_chunk", ["byte_offset"], "ev", "a")
+    conts = marked.where(F.col("cont") & F.col("a").isNotNull()).withColumn("anchor", F.col("a.at"))
     grouped = conts.groupBy("file_path", "anchor").agg(
         F.count(F.lit(1)).alias("frames"),
         F.array_sort(F.collect_list(F.struct("byte_offset", "value"))).alias("parts"),
