@@ -141,20 +141,29 @@ ALERT_STATE = "cnt long, alerted boolean"
 ALERT_OUTPUT = "file_path string, slot long, host string, cnt long, raised boolean"
 
 
-def _alert_step(threshold: int):
+def _alert_step(threshold: int, keep_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         n = 0
         host = None
+        newest = None
         for pdf in batches:
             n += len(pdf)
-            if host is None and len(pdf):
-                host = pdf["host"].iloc[0]
+            if len(pdf):
+                if host is None:
+                    host = pdf["host"].iloc[0]
+                top = pd.to_datetime(pdf["received_at"]).max()
+                newest = top if newest is None else max(newest, top)
         cnt, alerted = state.get if state.exists else (0, False)
         cnt += n
         raised = False
         if not alerted and cnt >= threshold:
             alerted, raised = True, True
         state.update((cnt, alerted))
+        if newest is not None:
+            state.setTimeoutTimestamp(int(pd.Timestamp(newest).value // 1_000_000) + keep_ms)
         if alerted and n:
             yield pd.DataFrame(
                 {"file_path": [key[0]], "slot": [key[1]], "host": [host], "cnt": [cnt], "raised": [raised]}
@@ -164,18 +173,24 @@ def _alert_step(threshold: int):
 
 
 def error_alert_events(
-    records: DataFrame, threshold: int = 10, slot_seconds: int = 60, pattern: str = DEFAULT_PATTERN
+    records: DataFrame,
+    threshold: int = 10,
+    slot_seconds: int = 60,
+    pattern: str = DEFAULT_PATTERN,
+    keep_state_ms: int = 48 * 3_600_000,
 ) -> DataFrame:
     """Alert events per (file_path, slot): one ``raised`` row when the count first reaches
     ``threshold``, then an update row whenever an alerted group's count grows.
 
     A custom stateful operator (``applyInPandasWithState``) keeps each group's
-    count and alert flag, so an alert is raised once and never withdrawn.
+    count and alert flag, so an alert is raised once and never withdrawn. A
+    group's state is dropped once the arrival-time watermark has passed its
+    newest record by ``keep_state_ms``, which bounds the state to recent groups.
     """
     lines = counted_lines(parsed_records(records), pattern, timed=True, level="ERROR")
-    keyed = lines.select("file_path", time_slot("time_ms", slot_seconds).alias("slot"), "host")
+    keyed = lines.select("file_path", time_slot("time_ms", slot_seconds).alias("slot"), "host", "received_at")
     return keyed.groupBy("file_path", "slot").applyInPandasWithState(
-        _alert_step(threshold), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+        _alert_step(threshold, keep_state_ms), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
