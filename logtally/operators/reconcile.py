@@ -48,3 +48,23 @@ def feed_batch_reconciliation(feed: DataFrame, deliveries: DataFrame) -> DataFra
         F.col("feed_value") == F.col("batch_value"),
     )
     return joined.select(*key, F.coalesce("in_batch", F.lit(False)).alias("in_batch"), same.alias("same_value"))
+
+
+def redelivery_rate_by_host(deliveries: DataFrame) -> DataFrame:
+    """Per host: deliveries, distinct physical lines, redeliveries and their share of deliveries.
+
+    A rising share points at a collector that resends lines (at-least-once
+    retries); the counts come from one aggregate per (host, file, offset) and one
+    per host.
+    """
+    per_line = deliveries.groupBy("host", "file_path", "byte_offset").agg(F.count(F.lit(1)).alias("n"))
+    per_host = per_line.groupBy("host").agg(
+        F.sum("n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("lines")
+    )
+    return per_host.select(
+        "host",
+        "deliveries",
+        "lines",
+        (F.col("deliveries") - F.col("lines")).alias("redeliveries"),
+        ((F.col("deliveries") - F.col("lines")) / F.col("deliveries")).alias("redelivery_share"),
+    )

@@ -38,3 +38,7 @@ def sampled_level_shares(spark: SparkSession, data_dir: str, fraction: float = 0
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_frequent_messages(parsed_deliveries(spark, data_dir), key=KEY)
+
+
+def redelivery_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.redelivery_rate_by_host(tables.log_lines(spark, data_dir).select("host", *KEY))

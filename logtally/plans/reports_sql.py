@@ -166,3 +166,10 @@ PARSED_LINES_UPSERT_SQL = """
 SELECT file_path, byte_offset, min(host) AS host, max(value) AS value, count(DISTINCT line_id) AS deliveries,
        min(shipped_at) AS first_shipped_at, max(shipped_at) AS last_shipped_at
 FROM log_lines GROUP BY file_path, byte_offset"""
+
+REDELIVERY_RATE_BY_HOST_SQL = """
+WITH k AS (SELECT host, file_path, byte_offset, count(*) AS n FROM log_lines GROUP BY ALL)
+SELECT host, CAST(sum(n) AS BIGINT) AS deliveries, count(*) AS lines,
+       CAST(sum(n) AS BIGINT) - count(*) AS redeliveries,
+       (sum(n) - count(*)) / sum(n) AS redelivery_share
+FROM k GROUP BY host"""

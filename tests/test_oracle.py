@@ -70,6 +70,7 @@ CASES = {
     "stack_trace_assembly": (tl.stack_trace_assembly, ts.STACK_TRACE_ASSEMBLY_SQL),
     "file_manifest_reconciliation": (ql.file_manifest_reconciliation, rs.FILE_MANIFEST_RECONCILIATION_SQL),
     "feed_batch_reconciliation": (ql.feed_batch_reconciliation, rs.FEED_BATCH_RECONCILIATION_SQL),
+    "redelivery_rate_by_host": (ql.redelivery_rate_by_host, rs.REDELIVERY_RATE_BY_HOST_SQL),
     "incremental_log_ingest": (ig.incremental_log_ingest, rs.INCREMENTAL_LOG_INGEST_SQL),
     "parsed_lines_upsert": (ig.parsed_lines_upsert, rs.PARSED_LINES_UPSERT_SQL),
     "stream_parsed_line_ingest": (sm.stream_parsed_line_ingest, ss.STREAM_PARSED_LINE_INGEST_SQL),
