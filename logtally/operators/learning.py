@@ -37,11 +37,11 @@ def minute_features(lines: DataFrame) -> DataFrame:
     """One row per (file_path, minute_of_day) holding at least one line with a time below 24 h.
 
     ``lines`` holds one row per physical line with ``file_path``, ``byte_offset``,
-    ``value``, ``level`` and ``time_ms``. Continuation lines (tab or ``Caused by:``)
-    have no time of their own and count toward the minute of the timed line
-    before them.
+    ``level``, ``time_ms`` and ``cont`` (a continuation line: tab or ``Caused by:``
+    first). Continuation lines have no time of their own and count toward the
+    minute of the timed line before them.
     """
-    is_cont = F.col("value").startswith("\t") | F.col("value").startswith("Caused by: ")
+    is_cont = F.col("cont")
     timed_ok = F.col("time_ms").isNotNull() & (F.col("time_ms") < MS_PER_DAY)
     marked = lines.select(
         "file_path",

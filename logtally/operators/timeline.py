@@ -380,21 +380,38 @@ def new_messages_by_date(logs: DataFrame, files: DataFrame, pattern: str = DEFAU
     )
 
 
+def continuation(value: str | Column = "value") -> Column:
+    """A stack-trace continuation line starts with a tab or with ``Caused by: ``."""
+    v = F.col(value) if isinstance(value, str) else value
+    return v.startswith("\t") | v.startswith("Caused by: ")
+
+
+def trace_columns(value: str = "value") -> list[Column]:
+    """Per-line columns :func:`stack_traces` needs: level, the two line kinds, and continuation text."""
+    cont = continuation(value)
+    event = ~cont & (F.rtrim(value) != "")
+    return [
+        F.col("level"),
+        cont.alias("cont"),
+        event.alias("event"),
+        F.when(cont, F.col(value)).alias("cont_value"),
+    ]
+
+
 def stack_traces(lines: DataFrame) -> DataFrame:
-    """Attach continuation lines (tab or ``Caused by: `` first) to the nearest earlier event line.
+    """Attach continuation lines to the nearest earlier event line of the same file.
 
-    ``lines`` holds one row per physical line with a non-null ``value`` and its
-    ``level``. Empty lines are neither events nor continuations; continuation
-    lines before any event line of their file are left out.
+    ``lines`` holds one row per physical line with ``file_path``, ``byte_offset``
+    and the :func:`trace_columns`. Empty lines are neither events nor
+    continuations; continuation lines before any event line of their file are
+    left out.
     """
-    is_cont = F.col("value").startswith("\t") | F.col("value").startswith("Caused by: ")
-    is_event = ~is_cont & (F.rtrim("value") != "")
-    relevant = lines.where(is_cont | is_event).select(
+    relevant = lines.where(F.col("cont") | F.col("event")).select(
         "file_path",
         "byte_offset",
-        "value",
-        is_cont.alias("cont"),
-        F.when(is_event, F.struct(F.col("byte_offset").alias("at"), F.col("level").alias("level"))).alias("ev"),
+        F.col("cont_value").alias("value"),
+        "cont",
+        F.when(F.col("event"), F.struct(F.col("byte_offset").alias("at"), F.col("level").alias("level"))).alias("ev"),
         chunk_of("byte_offset", OFFSET_CHUNK_BYTES).alias("_chunk"),
     )
     marked = with_last_non_null(relevant, ["file_path"], "_chunk", ["byte_offset"], "ev", "a")

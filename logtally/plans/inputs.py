@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import strip_bom
-from logtally.operators.records import parse_logs
+from logtally.operators.records import parse_logs, with_time_of_day
 from logtally.sources.tables import LINE_KEY, log_lines, read_table
 
 
@@ -25,6 +25,18 @@ def parsed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_logs(delivered_lines(spark, data_dir))
 
 
+def per_line(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    """One row per physical line with a non-null value: the key plus ``columns``.
+
+    ``columns`` are computed from the parsed line (``time_ms`` included) before
+    the redeliveries are removed, so the de-duplicating shuffle carries only those
+    columns, not the whole line text.
+    """
+    lines = delivered_lines(spark, data_dir).where(F.col("value").isNotNull())
+    logs = with_time_of_day(parse_logs(lines))
+    return logs.select(*LINE_KEY, *columns).distinct()
+
+
 def file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """file_path -> log_date from the file manifest (one row per listed file)."""
     return read_table(spark, data_dir, "log_files").select("file_path", "log_date", "host")

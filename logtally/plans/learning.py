@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import learning as L
-from logtally.operators.records import one_per_line, with_time_of_day
+from logtally.operators.records import one_per_line
 from logtally.operators.reports import count_by_interval_level
 from logtally.plans.inputs import parsed_deliveries
-from logtally.plans.reports import parsed_lines
+from logtally.operators.timeline import continuation
+from logtally.plans.inputs import per_line
 from logtally.sources import tables
 from logtally.sources.tables import LINE_KEY
 
@@ -17,7 +18,7 @@ KEY = list(LINE_KEY)
 
 
 def minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = with_time_of_day(parsed_lines(spark, data_dir)).select(*KEY, "value", "level", "time_ms")
+    lines = per_line(spark, data_dir, ["level", "time_ms", continuation("value").alias("cont")])
     return L.minute_features(lines)
 
 

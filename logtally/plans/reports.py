@@ -12,7 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import DEFAULT_PATTERN, check_interval, level_equals_ignore_case, strip_bom
+from logtally.functions.columns import (
+    DEFAULT_PATTERN,
+    check_interval,
+    level_equals_ignore_case,
+    strip_bom,
+    utf16_length,
+)
 from logtally.functions.settings import validate_settings
 from logtally.operators import reports as R
 from logtally.operators.ordering import with_position
@@ -28,7 +34,7 @@ from logtally.operators.records import (
     with_time_slot,
 )
 from logtally.plans import jobs
-from logtally.plans.inputs import parsed_deliveries
+from logtally.plans.inputs import parsed_deliveries, per_line
 from logtally.plans.workspace import new_job_dir
 from logtally.sinks.report_files import format_report, write_report
 from logtally.sources import tables
@@ -53,9 +59,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_lines(spark, data_dir).select(
-        *KEY, "host", "time_text", "level", "message", "n_tokens"
-    )
+    return per_line(spark, data_dir, ["host", "time_text", "level", "message", "n_tokens"])
 
 
 def filter_matching_messages(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -71,12 +75,12 @@ def filter_level_ignore_case(
 
 
 def time_of_day_ms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_time_of_day(parsed_lines(spark, data_dir)).select(*KEY, "time_text", "time_ms")
+    return per_line(spark, data_dir, ["time_text", "time_ms"])
 
 
 def time_slot(spark: SparkSession, data_dir: str, interval_seconds: int = 5, utc_offset_seconds: int = 0) -> DataFrame:
     check_interval(interval_seconds)
-    timed = with_time_slot(with_time_of_day(parsed_lines(spark, data_dir)), interval_seconds, utc_offset_seconds)
+    timed = with_time_slot(per_line(spark, data_dir, ["time_ms"]), interval_seconds, utc_offset_seconds)
     return timed.select(*KEY, "time_ms", "slot")
 
 
@@ -86,8 +90,8 @@ def bucket_label(spark: SparkSession, data_dir: str, interval_seconds: int = 5,
 
 
 def message_length_utf16(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = parsed_lines(spark, data_dir).where(F.col("message").isNotNull())
-    return with_message_length(lines).select(*KEY, "message_length")
+    lengths = per_line(spark, data_dir, [utf16_length("message").alias("message_length")])
+    return lengths.where(F.col("message_length").isNotNull())
 
 
 # ---------------------------------------------------------------- the four reports

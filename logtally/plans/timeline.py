@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import DEFAULT_PATTERN, time_of_day_ms
 from logtally.operators import timeline as TL
-from logtally.operators.records import matches, with_time_of_day
-from logtally.plans.inputs import delivered_lines, file_dates, host_table, parsed_deliveries
-from logtally.plans.reports import parsed_lines
+from logtally.operators.records import matches
+from logtally.plans.inputs import delivered_lines, file_dates, host_table, parsed_deliveries, per_line
 from logtally.sources import tables
 from logtally.sources.tables import LINE_KEY
 
@@ -18,9 +17,8 @@ KEY = list(LINE_KEY)
 
 def _timed_lines(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """One row per physical line with ``host``, ``level``, ``time_ms`` and ``counted``."""
-    lines = with_time_of_day(parsed_lines(spark, data_dir))
     counted = matches(pattern) & (F.col("n_tokens") >= 3) & F.col("time_ms").isNotNull()
-    return lines.select(*KEY, "host", "level", "time_ms", counted.alias("counted"))
+    return per_line(spark, data_dir, ["host", "level", "time_ms", counted.alias("counted")])
 
 
 def dated_interval_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +99,4 @@ def new_messages_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = parsed_lines(spark, data_dir).select(*KEY, "value", "level")
-    return TL.stack_traces(lines)
+    return TL.stack_traces(per_line(spark, data_dir, TL.trace_columns()))
