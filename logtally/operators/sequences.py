@@ -77,3 +77,16 @@ def with_last_non_null(
     )
     joined = local.join(carry, [*group, chunk], "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
+
+
+def with_running_max(
+    df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` of the group's rows up to and including this one."""
+    w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn(name, F.max(value).over(w))
+    tops = df.groupBy(*group, chunk).agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*group, chunk, F.max("_top").over(before).alias("_carry"))
+    joined = local.join(carry, [*group, chunk], "left")
+    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop("_carry")

@@ -32,6 +32,7 @@ from logtally.operators.sequences import (
     chunk_of,
     with_last_non_null,
     with_previous,
+    with_running_max,
     with_running_sum,
 )
 
@@ -217,13 +218,18 @@ def cross_host_incident_groups(runs: DataFrame, files: DataFrame) -> DataFrame:
 
     On a line, overlapping intervals form a component exactly when, sorted by
     start, each next start is at most the running maximum end plus one; a new
-    group starts otherwise. The window is per date over runs, not lines.
+    group starts otherwise. The scan runs per date in chunks of an hour of slots
+    with a per-chunk carry, so a date holding most runs still spreads over tasks.
     """
     dated = runs.join(files.select("file_path", "log_date", "host"), "file_path").where(F.col("log_date").isNotNull())
-    w = Window.partitionBy("log_date").orderBy("first_slot", "last_slot", "file_path")
-    prev_max = F.max("last_slot").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = dated.withColumn("new", F.when(F.col("first_slot") <= prev_max + 1, 0).otherwise(1))
-    grouped = flagged.withColumn("grp", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # runs are a small aggregate of the lines; materialising them keeps the three
+    # scans below from re-planning the line pipeline each time
+    dated = dated.withColumn("_chunk", chunk_of("first_slot", 720)).checkpoint(eager=True)
+    order = ["first_slot", "last_slot", "file_path"]
+    reach = with_running_max(dated, ["log_date"], "_chunk", order, "last_slot", "_reach")
+    prev = with_previous(reach, ["log_date"], "_chunk", order, "_reach", "_prev_reach")
+    flagged = prev.withColumn("new", F.when(F.col("first_slot") <= F.col("_prev_reach") + 1, 0).otherwise(1))
+    grouped = with_running_sum(flagged, ["log_date"], "_chunk", order, "new", "grp")
     stats = grouped.groupBy("log_date", "grp").agg(
         F.min("first_slot").alias("group_first_slot"),
         F.max("last_slot").alias("group_last_slot"),

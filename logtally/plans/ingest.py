@@ -70,10 +70,20 @@ def ingest_landed_files(
     parsed = with_time_of_day(parse_logs(distinct)).select(
         "file_path", "byte_offset", "host", "log_date", "time_text", "level", "message", "time_ms"
     )
-    log.write_batch(parsed, batch_key=f"landed-through-{summary['hi']}", batch_order=summary["hi"])
+    log.write_batch(
+        parsed,
+        batch_key=f"landed-through-{summary['hi']}",
+        batch_order=summary["hi"],
+        sources=todo.select("file_path", "landed_at"),
+    )
     return int(summary["n"])
 
 
+def processed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files the committed runs loaded, with their landed_at."""
+    return CommitLog(spark, root).sources("file_path string, landed_at timestamp")
+
+
 def parsed_table(spark: SparkSession, root: str) -> DataFrame:
     return CommitLog(spark, root).read(PARSED_TABLE_SCHEMA)
 
@@ -149,6 +159,7 @@ def parsed_lines_upsert(
 __all__ = [
     "ingest_landed_files",
     "parsed_table",
+    "processed_files",
     "incremental_log_ingest",
     "upsert_deliveries",
     "upserted_table",

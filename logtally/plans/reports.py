@@ -281,8 +281,18 @@ def run_report(spark: SparkSession, data_dir: str, output_root: str | None = Non
 # ---------------------------------------------------------------- line quality
 
 
-def malformed_line_quarantine(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Lines the reports cannot use, each once with the first reason that applies."""
+def malformed_line_quarantine(
+    spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN, output_path: str | None = None
+) -> DataFrame:
+    """Write the lines the reports cannot use, each once with the first reason that applies, to their
+    own table, and return that table. Reports drop these lines and keep running."""
+    path = output_path or new_job_dir(spark, "quarantine")
+    quarantine_lines(spark, data_dir, pattern).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_lines(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The malformed lines with their reasons: lost, blank, too_few_tokens or bad_time."""
     lines = with_time_of_day(parse_logs(tables.read_log_lines(spark, data_dir)))
     hit = F.col("message").isNotNull() & F.col("message").rlike(pattern)
     reason = (
@@ -325,14 +335,9 @@ def report_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = r1.select(
         (F.pmod(F.expr("cast(substr(bucket, 7, 2) as int)"), F.lit(5)) == 0).alias("ok")
     )
-    same = (
-        r3.select("level").join(r4.select("level"), "level", "full_outer")
-        .select(F.lit(True).alias("ok"))
-    )
     same_levels = r3.select("level").exceptAll(r4.select("level")).union(
         r4.select("level").exceptAll(r3.select("level"))
     ).select(F.lit(False).alias("ok"))
-    del same
 
     def holds(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.coalesce(F.bool_and("ok"), F.lit(True)).alias("holds")).select(

@@ -37,17 +37,40 @@ class CommitLog:
         latest = log.groupBy("batch_key").agg(F.max_by(F.struct("batch_order", "path", "committed_at"), "committed_at").alias("c"))
         return latest.select("batch_key", "c.batch_order", "c.path", "c.committed_at")
 
-    def write_batch(self, rows: DataFrame, batch_key: str, batch_order: int = 0) -> str:
-        """Write ``rows`` as a new attempt for ``batch_key`` and commit it; returns the attempt folder."""
-        path = os.path.join(self.root, "data", f"attempt-{uuid.uuid4().hex}")
+    def write_batch(
+        self, rows: DataFrame, batch_key: str, batch_order: int = 0, sources: DataFrame | None = None
+    ) -> str:
+        """Write ``rows`` as a new attempt for ``batch_key`` and commit it; returns the attempt folder.
+
+        ``sources`` (for example the files a batch loaded) is written beside the
+        attempt before the commit, as a durable record of what the batch covers.
+        """
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        path = os.path.join(self.root, "data", attempt)
         rows.write.mode("errorifexists").parquet(path)
+        if sources is not None:
+            sources.write.mode("errorifexists").parquet(os.path.join(self.root, "sources", attempt))
         record = [(batch_key, int(batch_order), path, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return path
 
+    def sources(self, schema: str) -> DataFrame:
+        """The ``sources`` records of the committed attempts."""
+        names = [os.path.basename(r["path"]) for r in self.commits().select("path").collect()]
+        paths = [os.path.join(self.root, "sources", n) for n in names]
+        existing = [p for p in paths if _exists(self.spark, p)]
+        if not existing:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*existing)
+
     def read(self, schema: str) -> DataFrame:
         """All committed rows (latest attempt per batch key)."""
         paths = [r["path"] for r in self.commits().select("path").collect()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)

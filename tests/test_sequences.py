@@ -7,7 +7,13 @@ import random
 import pandas as pd
 import pytest
 
-from logtally.operators.sequences import chunk_of, with_last_non_null, with_previous, with_running_sum
+from logtally.operators.sequences import (
+    chunk_of,
+    with_last_non_null,
+    with_previous,
+    with_running_max,
+    with_running_sum,
+)
 
 
 def _rows(seed: int):
@@ -31,21 +37,23 @@ def test_chunked_scans_match_sequential(spark, width):
     got = with_previous(df, ["g"], "c", ["off"], "v", "prev")
     got = with_running_sum(got, ["g"], "c", ["off"], "flag", "run")
     got = with_last_non_null(got, ["g"], "c", ["off"], "v", "last")
-    out = got.select("g", "off", "prev", "run", "last").toPandas().sort_values(["g", "off"]).reset_index(drop=True)
+    got = with_running_max(got, ["g"], "c", ["off"], "v", "top")
+    out = got.select("g", "off", "prev", "run", "last", "top").toPandas().sort_values(["g", "off"]).reset_index(drop=True)
 
     pdf = pd.DataFrame(rows, columns=["g", "off", "v", "flag"]).sort_values(["g", "off"]).reset_index(drop=True)
     expected = []
     for _, grp in pdf.groupby("g", sort=True):
-        prev, run, last = None, 0, None
+        prev, run, last, top = None, 0, None, None
         for r in grp.itertuples():
             run += r.flag
             v = None if pd.isna(r.v) else int(r.v)
             if v is not None:
                 last = v
-            expected.append((r.g, r.off, prev, run, last))
+                top = v if top is None else max(top, v)
+            expected.append((r.g, r.off, prev, run, last, top))
             prev = v
-    exp = pd.DataFrame(expected, columns=["g", "off", "prev", "run", "last"])
-    for col in ("prev", "run", "last"):
+    exp = pd.DataFrame(expected, columns=["g", "off", "prev", "run", "last", "top"])
+    for col in ("prev", "run", "last", "top"):
         a = [None if pd.isna(x) else int(x) for x in out[col]]
         b = [None if pd.isna(x) else int(x) for x in exp[col]]
         assert a == b, col

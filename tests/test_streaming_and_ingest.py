@@ -76,6 +76,9 @@ def test_parsed_ingest_is_exactly_once(spark, mid_dir, scratch):
     b = ig.incremental_log_ingest(spark, mid_dir, root=os.path.join(scratch, "straight"))
     assert a.count() == b.count() == a.select("file_path", "byte_offset").distinct().count()
     assert a.exceptAll(b).count() == 0
+    done = ig.processed_files(spark, interrupted)
+    listed = files.where(F.col("landed_at").isNotNull()).select("file_path").distinct().count()
+    assert done.count() == done.select("file_path").distinct().count() == listed
 
 
 def test_upsert_replay_and_order(spark, mid_dir, scratch):
