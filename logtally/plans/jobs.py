@@ -162,7 +162,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     ``byte_offset`` and ``value`` (redeliveries count once).
     """
     parser = argparse.ArgumentParser(prog="logtally-report")
-    parser.add_argument("--report", required=True, choices=REPORT_NAMES)
+    parser.add_argument("--report", choices=REPORT_NAMES)
+    parser.add_argument(
+        "--settings", help="Parquet table of saved report settings; runs every valid one into --output"
+    )
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--input-format", choices=("text", "parquet"), default="text")
@@ -174,8 +177,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--num-files", type=int, default=1)
     parser.add_argument("--on-malformed", choices=("drop", "fail"), default="drop")
     args = parser.parse_args(argv)
+    if not args.report and not args.settings:
+        parser.error("give --report or --settings")
 
-    spark = SparkSession.builder.appName(f"logtally-{args.report}").getOrCreate()
+    spark = SparkSession.builder.appName(f"logtally-{args.report or 'saved-reports'}").getOrCreate()
     if args.input_format == "text":
         from logtally.sources.text_files import read_logs
 
@@ -186,6 +191,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
         raw = spark.read.parquet(args.input)
         lines, key = raw.select(*LINE_KEY, strip_bom("value").alias("value")), LINE_KEY
+    output = os.path.abspath(args.output) if "://" not in args.output else args.output
+    if args.settings:
+        from logtally.plans.reports import run_saved_reports
+        from logtally.sources.tables import REPORT_SETTINGS_SCHEMA
+
+        settings = spark.read.schema(REPORT_SETTINGS_SCHEMA).parquet(args.settings)
+        run_saved_reports(spark, parse_logs(lines), settings, output, key).collect()
+        return
     options = ReportOptions(
         pattern=args.pattern,
         interval_seconds=args.interval_seconds,
@@ -194,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         num_files=args.num_files,
         on_malformed=args.on_malformed,
     )
-    run_one(args.report, parse_logs(lines), os.path.abspath(args.output) if "://" not in args.output else args.output, options, key)
+    run_one(args.report, parse_logs(lines), output, options, key)
 
 
 if __name__ == "__main__":

@@ -245,17 +245,16 @@ def settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_settings(tables.read_table(spark, data_dir, "report_settings"))
 
 
-def run_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Run every valid saved report configuration; one row per written line.
+def run_saved_reports(
+    spark: SparkSession, logs: DataFrame, settings: DataFrame, output_root: str, key=KEY
+) -> DataFrame:
+    """Run every valid saved report configuration over parsed ``logs``; one row per written line.
 
     The settings table is a small configuration table, so its valid rows are
     brought to the driver to plan one job per setting; each job writes its own
-    folder under ``output_root``.
+    folder ``setting-<id>`` under ``output_root``. Invalid settings are skipped.
     """
-    root = output_root or new_job_dir(spark, "saved-reports")
-    settings = tables.read_table(spark, data_dir, "report_settings")
     checked = validate_settings(settings).where("valid").join(settings, "setting_id")
-    logs = parsed_deliveries(spark, data_dir)
     results = []
     for row in checked.orderBy("setting_id").collect():
         name = row["report"].strip().lower()
@@ -266,8 +265,8 @@ def run_report(spark: SparkSession, data_dir: str, output_root: str | None = Non
             level=row["level"] if row["level"] is not None else "ERROR",
             num_files=row["num_files"],
         )
-        out = os.path.join(root, f"setting-{row['setting_id']}")
-        rows = jobs.run_one(name, logs, out, options, KEY)
+        out = os.path.join(output_root, f"setting-{row['setting_id']}")
+        rows = jobs.run_one(name, logs, out, options, key)
         lines = jobs.report_lines(name, rows)
         results.append(lines.select(F.lit(row["setting_id"]).cast("int").alias("setting_id"), "line_no", "line"))
     if not results:
@@ -278,6 +277,13 @@ def run_report(spark: SparkSession, data_dir: str, output_root: str | None = Non
     return out
 
 
+def run_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run every valid saved configuration of ``data_dir``'s settings table over its log lines."""
+    root = output_root or new_job_dir(spark, "saved-reports")
+    settings = tables.read_table(spark, data_dir, "report_settings")
+    return run_saved_reports(spark, parsed_deliveries(spark, data_dir), settings, root)
+
+
 # ---------------------------------------------------------------- line quality
 
 

@@ -154,3 +154,21 @@ def test_write_report_orders_parts(spark, scratch):
         write_report(df, out, ["k"], n)
         lines = read_parts(out)
         assert lines == [f"{k},{(999 - k) % 7}" for k in range(1000)]
+
+
+def test_command_line_jobs(spark, scratch, small_dir):
+    logs_dir = os.path.join(scratch, "logs")
+    os.makedirs(logs_dir)
+    write_log(logs_dir, "app.log", EDGE_LINES)
+    out = os.path.join(scratch, "cli-r3")
+    jobs.main(["--report", "level_count", "--input", logs_dir, "--output", out])
+    assert read_parts(out) == EXPECTED["level_count"]
+    saved = os.path.join(scratch, "cli-saved")
+    jobs.main([
+        "--settings", os.path.join(small_dir, "report_settings.parquet"),
+        "--input-format", "parquet", "--input", os.path.join(small_dir, "log_lines.parquet"),
+        "--output", saved,
+    ])
+    folders = sorted(os.listdir(saved))
+    assert folders and all(f.startswith("setting-") for f in folders)
+    assert "setting-10" not in folders and "setting-12" not in folders
