@@ -21,7 +21,6 @@ from logtally.functions.columns import (
 )
 from logtally.functions.settings import validate_settings
 from logtally.operators import reports as R
-from logtally.operators.ordering import with_position
 from logtally.operators.records import (
     counted_lines,
     filter_level,
@@ -29,7 +28,6 @@ from logtally.operators.records import (
     one_per_line,
     parse_logs,
     with_bucket_label,
-    with_message_length,
     with_time_of_day,
     with_time_slot,
 )

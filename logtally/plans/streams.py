@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.operators.reports import rank_counts
 from logtally.functions.columns import bucket_label, level_equals_ignore_case
