@@ -9,7 +9,7 @@ than the lines. ``chunk`` must be non-decreasing in the order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def with_previous(
     """Add ``name``: ``value`` of the previous row of the group in ``order`` (null for the first)."""
     w = Window.partitionBy(*group, chunk).orderBy(*order)
     local = df.withColumn(name, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = df.groupBy(*group, chunk).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
+    last = local.groupBy(*group, chunk).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
     carry = last.select(
         *group, chunk, F.lag("_last").over(Window.partitionBy(*group).orderBy(chunk)).alias("_carry")
     )
@@ -50,7 +50,7 @@ def with_running_sum(
     """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
     w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn(name, F.sum(value).over(w))
-    totals = df.groupBy(*group, chunk).agg(F.sum(value).alias("_total"))
+    totals = local.groupBy(*group, chunk).agg(F.max_by(F.col(name), _order_struct(order)).alias("_total"))
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*group, chunk, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
     joined = local.join(carry, [*group, chunk], "left")
@@ -63,18 +63,10 @@ def with_last_non_null(
     """Add ``name``: the last non-null ``value`` of the group up to and including this row."""
     w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn(name, F.last(value, ignorenulls=True).over(w))
-    last = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, chunk)
-        .agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
-    )
+    # the last row of each chunk holds the chunk's last non-null value (or null)
+    last = local.groupBy(*group, chunk).agg(F.max_by(F.col(name), _order_struct(order)).alias("_last"))
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    # chunks without a non-null value still need the carry from before them
-    chunks = df.select(*group, chunk).distinct()
-    every = chunks.join(last.select(*group, chunk, "_last"), [*group, chunk], "left")
-    carry = every.select(
-        *group, chunk, F.last("_last", ignorenulls=True).over(before).alias("_carry")
-    )
+    carry = last.select(*group, chunk, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     joined = local.join(carry, [*group, chunk], "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
 
@@ -85,8 +77,59 @@ def with_running_max(
     """Add ``name``: the largest ``value`` of the group's rows up to and including this one."""
     w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn(name, F.max(value).over(w))
-    tops = df.groupBy(*group, chunk).agg(F.max(value).alias("_top"))
+    tops = local.groupBy(*group, chunk).agg(F.max(name).alias("_top"))
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(*group, chunk, F.max("_top").over(before).alias("_carry"))
     joined = local.join(carry, [*group, chunk], "left")
     return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop("_carry")
+
+
+def with_previous_and_count(
+    df: DataFrame,
+    group: Sequence[str],
+    chunk: str,
+    order: Sequence[str],
+    value: str,
+    flag: Callable[[Column, Column], Column],
+    prev_name: str,
+    count_name: str,
+) -> DataFrame:
+    """Add ``prev_name`` (previous ``value`` in the group) and ``count_name`` (running count of
+    rows where ``flag(value, previous)`` holds), in one chunked pass.
+
+    ``flag`` receives a null previous value for the group's first row. One window
+    per chunk computes everything local; a summary derived from the same rows
+    (first and last value, local count) is carried across chunks and joined back
+    once, so the input is read once.
+    """
+    w = Window.partitionBy(*group, chunk).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    v = F.col(value)
+    local = df.withColumn("_lprev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    local = local.withColumn(
+        "_lflag", F.when(F.col("_first"), F.lit(0)).otherwise(F.when(flag(v, F.col("_lprev")), 1).otherwise(0))
+    )
+    local = local.withColumn("_lsum", F.sum("_lflag").over(upto))
+    key = _order_struct(order)
+    summary = local.groupBy(*group, chunk).agg(
+        F.min_by(v, key).alias("_head"), F.max_by(v, key).alias("_tail"), F.max_by(F.col("_lsum"), key).alias("_n")
+    )
+    wc = Window.partitionBy(*group).orderBy(chunk)
+    summary = summary.withColumn("_carry_prev", F.lag("_tail").over(wc))
+    summary = summary.withColumn(
+        "_head_flag", F.when(flag(F.col("_head"), F.col("_carry_prev")), 1).otherwise(0)
+    )
+    summary = summary.withColumn(
+        "_carry_n",
+        F.coalesce(
+            F.sum(F.col("_n") + F.col("_head_flag")).over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    )
+    joined = local.join(
+        summary.select(*group, chunk, "_carry_prev", "_head_flag", "_carry_n"), [*group, chunk], "left"
+    )
+    return joined.select(
+        *df.columns,
+        F.when(F.col("_first"), F.col("_carry_prev")).otherwise(F.col("_lprev")).alias(prev_name),
+        (F.col("_carry_n") + F.col("_head_flag") + F.col("_lsum")).alias(count_name),
+    )

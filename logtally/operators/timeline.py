@@ -32,6 +32,7 @@ from logtally.operators.sequences import (
     chunk_of,
     with_last_non_null,
     with_previous,
+    with_previous_and_count,
     with_running_max,
     with_running_sum,
 )
@@ -181,9 +182,13 @@ def error_burst_sessions(logs: DataFrame, gap_ms: int = 30_000) -> DataFrame:
     lines = counted_timed(logs, level="ERROR", columns=("file_path", "byte_offset", "time_ms"))
     lines = lines.withColumn("_chunk", chunk_of("time_ms", TIME_CHUNK_MS))
     order = ["time_ms", "byte_offset"]
-    prev = with_previous(lines, ["file_path"], "_chunk", order, "time_ms", "_prev")
-    flagged = prev.withColumn("new", F.when(F.col("time_ms") - F.col("_prev") <= gap_ms, 0).otherwise(1))
-    starts = with_running_sum(flagged, ["file_path"], "_chunk", order, "new", "session")
+
+    def starts_session(t: Column, prev: Column) -> Column:
+        return F.coalesce(t - prev > gap_ms, F.lit(True))
+
+    starts = with_previous_and_count(
+        lines, ["file_path"], "_chunk", order, "time_ms", starts_session, "_prev", "session"
+    )
     return starts.groupBy("file_path", "session").agg(
         F.min("time_ms").alias("session_start_ms"),
         F.max("time_ms").alias("session_end_ms"),
@@ -267,10 +272,14 @@ def day_shifts(lines: DataFrame) -> DataFrame:
     part = lines.where(F.col("time_ms").between(0, MS_PER_DAY - 1)).withColumn(
         "_chunk", chunk_of("byte_offset", OFFSET_CHUNK_BYTES)
     )
-    prev = with_previous(part, ["file_path"], "_chunk", ["byte_offset"], "time_ms", "_prev")
-    rolls = prev.withColumn("_roll", F.when(F.col("_prev") - F.col("time_ms") > HALF_DAY_MS, 1).otherwise(0))
-    shifted = with_running_sum(rolls, ["file_path"], "_chunk", ["byte_offset"], "_roll", "day_shift")
-    return shifted.withColumn("day_shift", F.col("day_shift").cast("int")).drop("_roll", "_prev", "_chunk")
+
+    def rolls_over(t: Column, prev: Column) -> Column:
+        return F.coalesce(prev - t > HALF_DAY_MS, F.lit(False))
+
+    shifted = with_previous_and_count(
+        part, ["file_path"], "_chunk", ["byte_offset"], "time_ms", rolls_over, "_prev", "day_shift"
+    )
+    return shifted.withColumn("day_shift", F.col("day_shift").cast("int")).drop("_prev", "_chunk")
 
 
 def event_timestamp_ms(log_date: Column, day_shift: Column, time_ms: Column, offset_seconds: Column) -> Column:

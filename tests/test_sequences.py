@@ -11,6 +11,7 @@ from logtally.operators.sequences import (
     chunk_of,
     with_last_non_null,
     with_previous,
+    with_previous_and_count,
     with_running_max,
     with_running_sum,
 )
@@ -57,3 +58,26 @@ def test_chunked_scans_match_sequential(spark, width):
         a = [None if pd.isna(x) else int(x) for x in out[col]]
         b = [None if pd.isna(x) else int(x) for x in exp[col]]
         assert a == b, col
+
+
+@pytest.mark.parametrize("width", [1, 13, 100000])
+def test_fused_previous_and_count(spark, width):
+    from pyspark.sql import functions as F
+
+    rows = [(g, off, v, f) for g, off, v, f in _rows(width + 1) if v is not None]
+    df = spark.createDataFrame(rows, "g string, off long, v long, flag int").withColumn("c", chunk_of("off", width))
+
+    def drop(t, prev):
+        return F.coalesce(prev - t > 2, F.lit(True))
+
+    got = with_previous_and_count(df, ["g"], "c", ["off"], "v", drop, "prev", "n").toPandas()
+    got = got.sort_values(["g", "off"]).reset_index(drop=True)
+    expected = []
+    for g in sorted({r[0] for r in rows}):
+        prev, n = None, 0
+        for _, off, v, _ in sorted(r for r in rows if r[0] == g):
+            if prev is None or prev - v > 2:
+                n += 1
+            expected.append((prev, n))
+            prev = v
+    assert [(None if pd.isna(p) else int(p), int(n)) for p, n in zip(got["prev"], got["n"])] == expected
