@@ -24,6 +24,9 @@ from logtally.sources.tables import LINE_KEY
 
 KEY = list(LINE_KEY)
 
+# Runs taking at most this many files push the file list into the line scan.
+PUSHED_FILE_LIST_LIMIT = 1000
+
 PARSED_TABLE_SCHEMA = (
     "file_path string, byte_offset long, host string, log_date date, time_text string, "
     "level string, message string, time_ms long"
@@ -61,6 +64,11 @@ def ingest_landed_files(
     summary = todo.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("landed_at")).alias("hi")).collect()[0]
     if not summary["n"]:
         return 0
+    if summary["n"] <= PUSHED_FILE_LIST_LIMIT:
+        # a short list of files goes into the scan as an IN filter, so Parquet
+        # statistics skip row groups of other files; long lists use the join alone
+        paths = [r["file_path"] for r in todo.select("file_path").collect()]
+        lines = lines.where(F.col("file_path").isin(paths))
     batch_lines = lines.join(todo.select("file_path", "log_date"), "file_path", "inner")
     distinct = (
         batch_lines.where(F.col("value").isNotNull())
