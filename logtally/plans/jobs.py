@@ -147,6 +147,37 @@ def run_one(
     raise ValueError(f"unknown report {report_name!r}; expected one of {REPORT_NAMES}")
 
 
+def run_report(
+    spark: SparkSession,
+    report: str,
+    input_path: str,
+    output_path: str,
+    input_format: str = "text",
+    recursive: bool = False,
+    **options,
+) -> DataFrame:
+    """Run one report from a log location to a report folder and return its rows.
+
+    ``input_format="text"`` reads a folder, file or glob of plain or gzip log
+    files (every line counts); ``"parquet"`` reads a delivered-lines table with
+    ``file_path``, ``byte_offset`` and ``value`` (redeliveries count once).
+    ``options`` are the fields of :class:`ReportOptions`.
+    """
+    if input_format == "text":
+        from logtally.sources.text_files import read_logs
+
+        lines, key = read_logs(spark, input_path, recursive=recursive), None
+    elif input_format == "parquet":
+        from logtally.functions.columns import strip_bom
+        from logtally.sources.tables import LINE_KEY
+
+        raw = spark.read.parquet(input_path)
+        lines, key = raw.select(*LINE_KEY, strip_bom("value").alias("value")), LINE_KEY
+    else:
+        raise ValueError(f"input_format must be text or parquet, got {input_format!r}")
+    return run_one(report, parse_logs(lines), output_path, ReportOptions(**options), key)
+
+
 def _refuse_existing(spark: SparkSession, path: str) -> None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -181,25 +212,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("give --report or --settings")
 
     spark = SparkSession.builder.appName(f"logtally-{args.report or 'saved-reports'}").getOrCreate()
-    if args.input_format == "text":
-        from logtally.sources.text_files import read_logs
-
-        lines, key = read_logs(spark, args.input, recursive=args.recursive), None
-    else:
-        from logtally.functions.columns import strip_bom
-        from logtally.sources.tables import LINE_KEY
-
-        raw = spark.read.parquet(args.input)
-        lines, key = raw.select(*LINE_KEY, strip_bom("value").alias("value")), LINE_KEY
     output = os.path.abspath(args.output) if "://" not in args.output else args.output
     if args.settings:
+        from logtally.functions.columns import strip_bom
         from logtally.plans.reports import run_saved_reports
-        from logtally.sources.tables import REPORT_SETTINGS_SCHEMA
+        from logtally.sources.tables import LINE_KEY, REPORT_SETTINGS_SCHEMA
+        from logtally.sources.text_files import read_logs
 
+        if args.input_format == "text":
+            lines, key = read_logs(spark, args.input, recursive=args.recursive), None
+        else:
+            raw = spark.read.parquet(args.input)
+            lines, key = raw.select(*LINE_KEY, strip_bom("value").alias("value")), LINE_KEY
         settings = spark.read.schema(REPORT_SETTINGS_SCHEMA).parquet(args.settings)
         run_saved_reports(spark, parse_logs(lines), settings, output, key).collect()
         return
-    options = ReportOptions(
+    run_report(
+        spark,
+        args.report,
+        args.input,
+        output,
+        input_format=args.input_format,
+        recursive=args.recursive,
         pattern=args.pattern,
         interval_seconds=args.interval_seconds,
         utc_offset_seconds=args.utc_offset_seconds,
@@ -207,7 +241,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         num_files=args.num_files,
         on_malformed=args.on_malformed,
     )
-    run_one(args.report, parse_logs(lines), output, options, key)
 
 
 if __name__ == "__main__":

@@ -172,3 +172,19 @@ def test_command_line_jobs(spark, scratch, small_dir):
     folders = sorted(os.listdir(saved))
     assert folders and all(f.startswith("setting-") for f in folders)
     assert "setting-10" not in folders and "setting-12" not in folders
+
+
+def test_reports_do_not_depend_on_file_layout(spark, scratch):
+    one = os.path.join(scratch, "one")
+    three = os.path.join(scratch, "three")
+    os.makedirs(one)
+    os.makedirs(three)
+    write_log(one, "all.log", EDGE_LINES)
+    write_log(three, "a.log", EDGE_LINES[:4])
+    write_log(three, "b.log.gz", EDGE_LINES[4:9], gz=True)
+    write_log(three, "c.log", EDGE_LINES[9:], ending="\r\n")
+    for report in EXPECTED:
+        a = jobs.run_report(spark, report, one, os.path.join(scratch, f"{report}-1"))
+        b = jobs.run_report(spark, report, three, os.path.join(scratch, f"{report}-3"), num_files=2)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+        assert read_parts(os.path.join(scratch, f"{report}-3")) == EXPECTED[report]
