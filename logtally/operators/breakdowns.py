@@ -239,3 +239,15 @@ def multi_pattern_counts(logs: DataFrame, patterns: Sequence[tuple[int, str]], *
     )
     return counts.join(F.broadcast(names), "setting_id").select("setting_id", "pattern", "level", "cnt")
 
+
+
+def caused_by_exception_counts(lines: DataFrame) -> DataFrame:
+    """Per host and exception class, the ``Caused by:`` continuation lines naming it.
+
+    ``lines`` holds one row per physical line with ``host`` and ``value``. The
+    class is the text after ``Caused by: `` up to the first ``:`` or white space;
+    lines naming no class are left out.
+    """
+    cause = F.regexp_extract("value", r"^Caused by: ([^:\s]+)", 1)
+    named = lines.where(F.col("value").startswith("Caused by: ")).select("host", cause.alias("exception"))
+    return named.where(F.col("exception") != "").groupBy("host", "exception").agg(F.count(F.lit(1)).alias("cnt"))

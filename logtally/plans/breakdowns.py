@@ -10,7 +10,7 @@ from logtally.functions.settings import validate_settings
 from logtally.operators import breakdowns as B
 from logtally.operators.ordering import with_position
 from logtally.operators.reports import interval_counts_for_level
-from logtally.plans.inputs import host_table, parsed_deliveries
+from logtally.plans.inputs import delivered_lines, host_table, parsed_deliveries
 from logtally.sources import tables
 from logtally.sources.tables import LINE_KEY
 
@@ -99,3 +99,9 @@ def multi_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = validate_settings(settings).where("valid").join(settings, "setting_id")
     patterns = [(r["setting_id"], r["pattern"]) for r in valid.select("setting_id", "pattern").collect()]
     return B.multi_pattern_counts(parsed_deliveries(spark, data_dir), patterns, key=KEY)
+
+
+def caused_by_exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root-cause exception classes per host, from the stack-trace lines of every file."""
+    lines = delivered_lines(spark, data_dir).where(F.col("value").startswith("Caused by: "))
+    return B.caused_by_exception_counts(lines.select(*KEY, "host", "value").distinct())

@@ -99,3 +99,9 @@ SELECT file_path, byte_offset, level, {_FIRST} AS first_match,
        CAST({_utf16(_PREFIX)} + 1 AS INTEGER) AS match_start,
        CAST({_utf16(_FIRST)} AS INTEGER) AS match_length
 FROM parsed WHERE {MATCHING}"""
+
+
+CAUSED_BY_EXCEPTION_COUNTS_SQL = f"""WITH {PARSED_LINES_CTE},
+c AS (SELECT host, regexp_extract(value, '^Caused by: ([^:\\s]+)', 1) AS exception
+      FROM parsed WHERE starts_with(value, 'Caused by: '))
+SELECT host, exception, count(*) AS cnt FROM c WHERE exception <> '' GROUP BY ALL"""

@@ -50,6 +50,7 @@ CASES = {
     "message_length_histogram": (bd.message_length_histogram, bs.MESSAGE_LENGTH_HISTOGRAM_SQL),
     "first_pattern_match": (bd.first_pattern_match, bs.FIRST_PATTERN_MATCH_SQL),
     "all_pattern_matches": (bd.all_pattern_matches, bs.ALL_PATTERN_MATCHES_SQL),
+    "caused_by_exception_counts": (bd.caused_by_exception_counts, bs.CAUSED_BY_EXCEPTION_COUNTS_SQL),
     "dated_interval_level_counts": (tl.dated_interval_level_counts, ts.DATED_INTERVAL_LEVEL_COUNTS_SQL),
     "level_first_last_seen": (tl.level_first_last_seen, ts.LEVEL_FIRST_LAST_SEEN_SQL),
     "daily_host_level_counts": (tl.daily_host_level_counts, ts.DAILY_HOST_LEVEL_COUNTS_SQL),
