@@ -52,6 +52,7 @@ def minute_features(lines: DataFrame) -> DataFrame:
         F.when(timed_ok, F.col("time_ms")).alias("own_t"),
         chunk_of("byte_offset", OFFSET_CHUNK_BYTES).alias("_chunk"),
     )
+    marked = marked.checkpoint(eager=True)  # read twice by the chunked scan
     carried = with_last_non_null(marked, ["file_path"], "_chunk", ["byte_offset"], "own_t", "t")
     own = carried.where("timed")
     per_min = own.groupBy("file_path", F.call_function("div", F.col("t"), F.lit(60000)).alias("minute_of_day")).agg(

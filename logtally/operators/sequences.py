@@ -24,23 +24,38 @@ def chunk_of(col: str | Column, width: int) -> Column:
     return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width))
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+def _windows(group: Sequence[str], chunk: str, order: Sequence[str]):
+    """The per-chunk window, its running frame and its whole-chunk frame."""
+    w = Window.partitionBy(*group, chunk).orderBy(*order)
+    return w, w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+
+
+def _chunk_rows(local: DataFrame, group: Sequence[str], chunk: str, *cols: str) -> DataFrame:
+    """One row per chunk (its first row) with the whole-chunk columns ``cols``."""
+    return local.where(F.col("_first")).select(*group, chunk, *cols)
 
 
 def with_previous(
     df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the group in ``order`` (null for the first)."""
-    w = Window.partitionBy(*group, chunk).orderBy(*order)
-    local = df.withColumn(name, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = local.groupBy(*group, chunk).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
-    carry = last.select(
+    w, _, whole = _windows(group, chunk, order)
+    local = df.withColumns(
+        {
+            name: F.lag(value).over(w),
+            "_first": F.row_number().over(w) == 1,
+            "_last": F.last(value).over(whole),
+        }
+    )
+    chunks = _chunk_rows(local, group, chunk, "_last")
+    carry = chunks.select(
         *group, chunk, F.lag("_last").over(Window.partitionBy(*group).orderBy(chunk)).alias("_carry")
     )
     joined = local.join(carry, [*group, chunk], "left")
     return joined.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(name))).drop(
-        "_first", "_carry"
+        "_first", "_carry", "_last"
     )
 
 
@@ -48,40 +63,60 @@ def with_running_sum(
     df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
-    w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn(name, F.sum(value).over(w))
-    totals = local.groupBy(*group, chunk).agg(F.max_by(F.col(name), _order_struct(order)).alias("_total"))
+    w, upto, whole = _windows(group, chunk, order)
+    local = df.withColumns(
+        {
+            name: F.sum(value).over(upto),
+            "_first": F.row_number().over(w) == 1,
+            "_total": F.sum(value).over(whole),
+        }
+    )
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*group, chunk, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
+    carry = _chunk_rows(local, group, chunk, "_total").select(
+        *group, chunk, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry")
+    )
     joined = local.join(carry, [*group, chunk], "left")
-    return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_carry")
+    return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_carry", "_first", "_total")
 
 
 def with_last_non_null(
     df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` of the group up to and including this row."""
-    w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn(name, F.last(value, ignorenulls=True).over(w))
-    # the last row of each chunk holds the chunk's last non-null value (or null)
-    last = local.groupBy(*group, chunk).agg(F.max_by(F.col(name), _order_struct(order)).alias("_last"))
+    w, upto, whole = _windows(group, chunk, order)
+    local = df.withColumns(
+        {
+            name: F.last(value, ignorenulls=True).over(upto),
+            "_first": F.row_number().over(w) == 1,
+            "_last": F.last(value, ignorenulls=True).over(whole),
+        }
+    )
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(*group, chunk, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    carry = _chunk_rows(local, group, chunk, "_last").select(
+        *group, chunk, F.last("_last", ignorenulls=True).over(before).alias("_carry")
+    )
     joined = local.join(carry, [*group, chunk], "left")
-    return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry", "_first", "_last")
 
 
 def with_running_max(
     df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the largest ``value`` of the group's rows up to and including this one."""
-    w = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn(name, F.max(value).over(w))
-    tops = local.groupBy(*group, chunk).agg(F.max(name).alias("_top"))
+    w, upto, whole = _windows(group, chunk, order)
+    local = df.withColumns(
+        {
+            name: F.max(value).over(upto),
+            "_first": F.row_number().over(w) == 1,
+            "_top": F.max(value).over(whole),
+        }
+    )
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.select(*group, chunk, F.max("_top").over(before).alias("_carry"))
+    carry = _chunk_rows(local, group, chunk, "_top").select(
+        *group, chunk, F.max("_top").over(before).alias("_carry")
+    )
     joined = local.join(carry, [*group, chunk], "left")
-    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop("_carry")
+    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop("_carry", "_first", "_top")
 
 
 def with_previous_and_count(
@@ -97,28 +132,29 @@ def with_previous_and_count(
     """Add ``prev_name`` (previous ``value`` in the group) and ``count_name`` (running count of
     rows where ``flag(value, previous)`` holds), in one chunked pass.
 
-    ``flag`` receives a null previous value for the group's first row. One window
-    per chunk computes everything local; a summary derived from the same rows
-    (first and last value, local count) is carried across chunks and joined back
-    once, so the input is read once.
+    ``flag`` receives a null previous value for the group's first row. The
+    windows of one chunk compute everything local, including the chunk's first
+    and last value and its own count; the first row of each chunk carries those
+    to a small per-chunk table, whose carry is joined back once.
     """
-    w = Window.partitionBy(*group, chunk).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    w, upto, whole = _windows(group, chunk, order)
     v = F.col(value)
-    local = df.withColumn("_lprev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    local = df.withColumns(
+        {
+            "_lprev": F.lag(value).over(w),
+            "_first": F.row_number().over(w) == 1,
+            "_head": F.first(value).over(whole),
+            "_tail": F.last(value).over(whole),
+        }
+    )
     local = local.withColumn(
         "_lflag", F.when(F.col("_first"), F.lit(0)).otherwise(F.when(flag(v, F.col("_lprev")), 1).otherwise(0))
     )
-    local = local.withColumn("_lsum", F.sum("_lflag").over(upto))
-    key = _order_struct(order)
-    summary = local.groupBy(*group, chunk).agg(
-        F.min_by(v, key).alias("_head"), F.max_by(v, key).alias("_tail"), F.max_by(F.col("_lsum"), key).alias("_n")
-    )
+    local = local.withColumns({"_lsum": F.sum("_lflag").over(upto), "_n": F.sum("_lflag").over(whole)})
     wc = Window.partitionBy(*group).orderBy(chunk)
+    summary = _chunk_rows(local, group, chunk, "_head", "_tail", "_n")
     summary = summary.withColumn("_carry_prev", F.lag("_tail").over(wc))
-    summary = summary.withColumn(
-        "_head_flag", F.when(flag(F.col("_head"), F.col("_carry_prev")), 1).otherwise(0)
-    )
+    summary = summary.withColumn("_head_flag", F.when(flag(F.col("_head"), F.col("_carry_prev")), 1).otherwise(0))
     summary = summary.withColumn(
         "_carry_n",
         F.coalesce(

@@ -255,6 +255,7 @@ def out_of_order_lines(lines: DataFrame, max_drop_ms: int = HOUR_MS) -> DataFram
     timed = lines.where(F.col("time_ms").isNotNull()).withColumn(
         "_chunk", chunk_of("byte_offset", OFFSET_CHUNK_BYTES)
     )
+    timed = timed.checkpoint(eager=True)  # read twice by the chunked scan
     with_prev = with_previous(timed, ["file_path"], "_chunk", ["byte_offset"], "time_ms", "prev_time_ms")
     late = with_prev.withColumn("lateness_ms", F.col("prev_time_ms") - F.col("time_ms")).where(
         F.col("lateness_ms").between(1, max_drop_ms)
@@ -272,6 +273,9 @@ def day_shifts(lines: DataFrame) -> DataFrame:
     part = lines.where(F.col("time_ms").between(0, MS_PER_DAY - 1)).withColumn(
         "_chunk", chunk_of("byte_offset", OFFSET_CHUNK_BYTES)
     )
+    # the chunked scan reads its input twice (rows and chunk summaries); materialise
+    # the narrow de-duplicated lines once instead of re-reading and re-parsing them
+    part = part.checkpoint(eager=True)
 
     def rolls_over(t: Column, prev: Column) -> Column:
         return F.coalesce(prev - t > HALF_DAY_MS, F.lit(False))
@@ -429,6 +433,7 @@ def stack_traces(lines: DataFrame) -> DataFrame:
         F.when(F.col("event"), F.struct(F.col("byte_offset").alias("at"), F.col("level").alias("level"))).alias("ev"),
         chunk_of("byte_offset", OFFSET_CHUNK_BYTES).alias("_chunk"),
     )
+    relevant = relevant.checkpoint(eager=True)  # read twice by the chunked scan
     marked = with_last_non_null(relevant, ["file_path"], "_chunk", ["byte_offset"], "ev", "a")
     conts = marked.where(F.col("cont") & F.col("a").isNotNull()).withColumn("anchor", F.col("a.at"))
     grouped = conts.groupBy("file_path", "anchor").agg(
