@@ -56,7 +56,30 @@ def interval_level_job(
         key=key,
         on_malformed=options.on_malformed,
     ).checkpoint(eager=True)
-    write_report(report, output_path, ["bucket", "level", "slot"], options.num_files, columns=["bucket", "level", "cnt"])
+    return write_interval_level(report, output_path, options.num_files)
+
+
+def write_interval_level(report: DataFrame, output_path: str, num_files: int = 1) -> DataFrame:
+    """Write report 1 rows as lines ``bucket,level,cnt`` ordered by bucket, level, slot."""
+    write_report(report, output_path, ["bucket", "level", "slot"], num_files, columns=["bucket", "level", "cnt"])
+    return report
+
+
+def write_busiest_intervals(
+    counts: DataFrame, output_path: str, intermediate_path: str, num_files: int = 1
+) -> DataFrame:
+    """Write report 2: unranked counts to ``intermediate_path``, then the ranked lines; returns the ranked rows."""
+    for path in (output_path, intermediate_path):
+        _refuse_existing(counts.sparkSession, path)
+    format_report(counts.select("cnt", "bucket", "level")).write.mode("errorifexists").text(intermediate_path)
+    ranked = rank_counts(counts)
+    write_report(ranked, output_path, ["position"], num_files, columns=["cnt", "bucket", "level"])
+    return ranked
+
+
+def write_by_level(report: DataFrame, output_path: str, num_files: int = 1) -> DataFrame:
+    """Write report 3 or 4 rows as lines in binary level order."""
+    write_report(report, output_path, ["level"], num_files)
     return report
 
 
@@ -80,10 +103,7 @@ def busiest_intervals_job(
         key=key,
         on_malformed=options.on_malformed,
     ).checkpoint(eager=True)
-    format_report(counts.select("cnt", "bucket", "level")).write.mode("errorifexists").text(intermediate_path)
-    ranked = rank_counts(counts)
-    write_report(ranked, output_path, ["position"], options.num_files, columns=["cnt", "bucket", "level"])
-    return ranked
+    return write_busiest_intervals(counts, output_path, intermediate_path, options.num_files)
 
 
 def level_count_job(
@@ -91,8 +111,7 @@ def level_count_job(
 ) -> DataFrame:
     """Report 3 to ``output_path`` as lines ``level,cnt`` in binary level order."""
     report = count_by_level(logs, options.pattern, key=key, on_malformed=options.on_malformed).checkpoint(eager=True)
-    write_report(report, output_path, ["level"], options.num_files)
-    return report
+    return write_by_level(report, output_path, options.num_files)
 
 
 def longest_message_job(
@@ -102,8 +121,7 @@ def longest_message_job(
     report = max_length_by_level(logs, options.pattern, key=key, on_malformed=options.on_malformed).checkpoint(
         eager=True
     )
-    write_report(report, output_path, ["level"], options.num_files)
-    return report
+    return write_by_level(report, output_path, options.num_files)
 
 
 def report_lines(report_name: str, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ DataFrame (jobs that write files run their writes before returning).
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import (
     DEFAULT_PATTERN,
     check_interval,
+    has_tokens,
     level_equals_ignore_case,
     strip_bom,
+    time_parses,
     utf16_length,
 )
+from logtally.functions.columns import bucket_label as bucket_label_column
 from logtally.functions.settings import validate_settings
 from logtally.operators import reports as R
 from logtally.operators.records import (
     counted_lines,
+    matches,
     filter_level,
     filter_pattern,
     one_per_line,
@@ -243,32 +248,114 @@ def settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_settings(tables.read_table(spark, data_dir, "report_settings"))
 
 
+@dataclass(frozen=True)
+class SavedSetting:
+    """One valid saved report configuration, with nulls resolved to their defaults."""
+
+    setting_id: int
+    report: str
+    pattern: str
+    interval_seconds: int | None
+    utc_offset_seconds: int
+    level: str
+    num_files: int
+
+    @property
+    def timed(self) -> bool:
+        return self.report in ("interval_level", "busiest_intervals")
+
+
+def valid_settings(settings: DataFrame) -> list[SavedSetting]:
+    """The valid rows of a (small) settings table, brought to the driver to plan the runs."""
+    checked = validate_settings(settings).where("valid").join(settings, "setting_id")
+    out = []
+    for row in checked.orderBy("setting_id").collect():
+        name = row["report"].strip().lower()
+        timed = name in ("interval_level", "busiest_intervals")
+        out.append(
+            SavedSetting(
+                setting_id=int(row["setting_id"]),
+                report=name,
+                pattern=row["pattern"],
+                interval_seconds=int(row["interval_seconds"]) if timed else None,
+                utc_offset_seconds=int(row["utc_offset_seconds"] or 0),
+                level=row["level"] if row["level"] is not None else "ERROR",
+                num_files=int(row["num_files"]),
+            )
+        )
+    return out
+
+
+def saved_setting_counts(logs: DataFrame, plans: list[SavedSetting], key=KEY) -> DataFrame:
+    """Counted lines of every saved setting in one pass over ``logs``.
+
+    Each line carries the ids of the settings that count it (one literal pattern
+    test per setting); lines are de-duplicated once on their key, then exploded
+    and aggregated per (setting_id, slot, level) with the line count and the
+    longest message. ``slot`` is null for settings that do not read the time.
+    """
+    spark = logs.sparkSession
+    has3 = has_tokens("value", 3)
+    parses = time_parses("time_text")
+    tests = []
+    for p in plans:
+        cond = matches(p.pattern) & has3
+        if p.timed:
+            cond = cond & parses
+        if p.report == "busiest_intervals":
+            cond = cond & level_equals_ignore_case("level", p.level)
+        tests.append(F.when(cond, F.lit(p.setting_id)))
+    ids = F.filter(F.array(*tests), lambda x: x.isNotNull())
+    lines = logs.withColumn("_ids", ids).where(F.size("_ids") > 0)
+    lines = with_time_of_day(lines).withColumn("message_length", utf16_length("message"))
+    per_line = one_per_line(lines, key, ["level", "time_ms", "message_length", "_ids"])
+    meta = spark.createDataFrame(
+        [(p.setting_id, p.interval_seconds, p.utc_offset_seconds) for p in plans],
+        "setting_id int, n long, off long",
+    )
+    exploded = per_line.select("level", "time_ms", "message_length", F.explode("_ids").alias("setting_id"))
+    # the settings table is a small configuration table
+    joined = exploded.join(F.broadcast(meta), "setting_id")
+    shifted = F.col("time_ms") - F.col("off") * 1000
+    width = F.col("n") * 1000
+    slot = F.when(F.col("n").isNotNull(), F.call_function("div", shifted - F.pmod(shifted, width), width))
+    return joined.groupBy("setting_id", slot.alias("slot"), "level").agg(
+        F.count(F.lit(1)).alias("cnt"), F.max("message_length").cast("long").alias("max_length")
+    )
+
+
 def run_saved_reports(
     spark: SparkSession, logs: DataFrame, settings: DataFrame, output_root: str, key=KEY
 ) -> DataFrame:
     """Run every valid saved report configuration over parsed ``logs``; one row per written line.
 
-    The settings table is a small configuration table, so its valid rows are
-    brought to the driver to plan one job per setting; each job writes its own
-    folder ``setting-<id>`` under ``output_root``. Invalid settings are skipped.
+    All settings are evaluated in one pass over the lines
+    (:func:`saved_setting_counts`); the small per-setting aggregate is
+    materialised once and each setting writes its own folder ``setting-<id>``
+    under ``output_root`` from it. Invalid settings are skipped.
     """
-    checked = validate_settings(settings).where("valid").join(settings, "setting_id")
-    results = []
-    for row in checked.orderBy("setting_id").collect():
-        name = row["report"].strip().lower()
-        options = jobs.ReportOptions(
-            pattern=row["pattern"],
-            interval_seconds=row["interval_seconds"] if name in ("interval_level", "busiest_intervals") else 5,
-            utc_offset_seconds=row["utc_offset_seconds"] if row["utc_offset_seconds"] is not None else 0,
-            level=row["level"] if row["level"] is not None else "ERROR",
-            num_files=row["num_files"],
-        )
-        out = os.path.join(output_root, f"setting-{row['setting_id']}")
-        rows = jobs.run_one(name, logs, out, options, key)
-        lines = jobs.report_lines(name, rows)
-        results.append(lines.select(F.lit(row["setting_id"]).cast("int").alias("setting_id"), "line_no", "line"))
-    if not results:
+    plans = valid_settings(settings)
+    if not plans:
         return spark.createDataFrame([], "setting_id int, line_no bigint, line string")
+    counts = saved_setting_counts(logs, plans, key).checkpoint(eager=True)
+    results = []
+    for p in plans:
+        mine = counts.where(F.col("setting_id") == p.setting_id)
+        out = os.path.join(output_root, f"setting-{p.setting_id}")
+        if p.timed:
+            bucket = bucket_label_column("slot", p.interval_seconds, p.utc_offset_seconds)
+            if p.report == "interval_level":
+                report = mine.select("slot", bucket.alias("bucket"), "level", "cnt")
+                rows = jobs.write_interval_level(report, out, p.num_files)
+            else:
+                report = mine.select("cnt", bucket.alias("bucket"), "level", "slot")
+                rows = jobs.write_busiest_intervals(report, out, out + "-unranked", p.num_files)
+        elif p.report == "level_count":
+            rows = jobs.write_by_level(mine.select("level", "cnt"), out, p.num_files)
+        else:
+            rows = jobs.write_by_level(mine.select("level", "max_length"), out, p.num_files)
+        lines = jobs.report_lines(p.report, rows)
+        results.append(lines.select(F.lit(p.setting_id).cast("int").alias("setting_id"), "line_no", "line"))
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)
