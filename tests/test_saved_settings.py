@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from logtally.operators import breakdowns as B
 from logtally.plans import jobs
 from logtally.plans import reports as rp
 from logtally.plans.inputs import parsed_deliveries
@@ -40,3 +41,21 @@ def test_one_pass_equals_one_job_per_setting(spark, small_dir, scratch):
     assert got == sorted(expected)
     written = sorted(os.listdir(os.path.join(scratch, "one-pass")))
     assert all(name.startswith("setting-") for name in written)
+
+
+def test_settings_split_into_passes_count_the_same(spark, small_dir):
+    logs = parsed_deliveries(spark, small_dir)
+    plans = rp.valid_settings(tables.read_table(spark, small_dir, "report_settings"))
+    assert len(plans) > 1
+    one = sorted(map(tuple, rp.saved_setting_counts(logs, plans).collect()))
+    split = sorted(map(tuple, rp.saved_setting_counts(logs, plans, per_pass=1).collect()))
+    assert one == split and one
+
+
+def test_patterns_split_into_passes_count_the_same(spark, small_dir):
+    logs = parsed_deliveries(spark, small_dir)
+    plans = rp.valid_settings(tables.read_table(spark, small_dir, "report_settings"))
+    patterns = [(p.setting_id, p.pattern) for p in plans]
+    one = sorted(map(tuple, B.multi_pattern_counts(logs, patterns, key=rp.KEY).collect()))
+    split = sorted(map(tuple, B.multi_pattern_counts(logs, patterns, key=rp.KEY, per_pass=2).collect()))
+    assert one == split and one
