@@ -18,6 +18,9 @@ KEY = list(LINE_KEY)
 
 
 def minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and minute of the day: line counts by level, stack-trace lines and
+    their neighbourhood and whole-file features -- the rows the incident
+    classifier trains and scores on, as a table of their own."""
     lines = per_line(spark, data_dir, ["level", "time_ms", continuation("value").alias("cont")])
     return L.minute_features(lines)
 

@@ -9,6 +9,8 @@ import pytest
 from logtally.plans import breakdowns as bd
 from logtally.plans import breakdowns_sql as bs
 from logtally.plans import ingest as ig
+from logtally.plans import learning as lr
+from logtally.plans import learning_sql as ls
 from logtally.plans import quality as ql
 from logtally.plans import reports as rp
 from logtally.plans import reports_sql as rs
@@ -69,6 +71,7 @@ CASES = {
     "day_over_day_error_change": (tl.day_over_day_error_change, ts.DAY_OVER_DAY_ERROR_CHANGE_SQL),
     "new_messages_by_date": (tl.new_messages_by_date, ts.NEW_MESSAGES_BY_DATE_SQL),
     "stack_trace_assembly": (tl.stack_trace_assembly, ts.STACK_TRACE_ASSEMBLY_SQL),
+    "minute_feature_table": (lr.minute_features, ls.MINUTE_FEATURE_TABLE_SQL),
     "file_manifest_reconciliation": (ql.file_manifest_reconciliation, rs.FILE_MANIFEST_RECONCILIATION_SQL),
     "feed_batch_reconciliation": (ql.feed_batch_reconciliation, rs.FEED_BATCH_RECONCILIATION_SQL),
     "redelivery_rate_by_host": (ql.redelivery_rate_by_host, rs.REDELIVERY_RATE_BY_HOST_SQL),
@@ -110,6 +113,7 @@ ODD_CASES = [
     "max_length_by_level", "rank_intervals", "malformed_line_quarantine", "logger_level_counts",
     "service_level_cube", "line_timestamp_reconstruction", "ingest_lag_by_host", "stack_trace_assembly",
     "file_manifest_reconciliation", "feed_batch_reconciliation", "stream_interval_level_counts",
+    "minute_feature_table",
 ]
 
 
