@@ -69,8 +69,15 @@ def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.out_of_order_lines(lines)
 
 
+def _stamp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical line with only ``host`` and ``time_ms``: what the rollover
+    walk needs. Its input is materialised once, so columns it would carry unused
+    (the pattern test, the level) are left out here rather than computed for every line."""
+    return per_line(spark, data_dir, ["host", "time_ms"])
+
+
 def line_timestamp_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    stamped = TL.line_timestamps(_timed_lines(spark, data_dir), file_dates(spark, data_dir), host_table(spark, data_dir))
+    stamped = TL.line_timestamps(_stamp_lines(spark, data_dir), file_dates(spark, data_dir), host_table(spark, data_dir))
     return stamped.select(*KEY, "day_shift", "event_ts")
 
 
@@ -81,7 +88,7 @@ def utc_hour_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    stamps = TL.line_timestamps(_timed_lines(spark, data_dir), file_dates(spark, data_dir), host_table(spark, data_dir))
+    stamps = TL.line_timestamps(_stamp_lines(spark, data_dir), file_dates(spark, data_dir), host_table(spark, data_dir))
     deliveries = tables.log_lines(spark, data_dir).select(*KEY, "host", "shipped_at")
     return TL.ingest_lag_by_host(deliveries, stamps)
 
