@@ -75,3 +75,18 @@ def test_interval_reports_agree(spark, mid_dir):
     assert positions == list(range(1, len(positions) + 1))
     counts = [r["cnt"] for r in r2.orderBy("position").collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_minute_features_do_not_depend_on_chunks_or_partitioning(spark, small_dir, monkeypatch):
+    from logtally.operators import learning as L
+    from logtally.operators.timeline import continuation
+    from logtally.plans.inputs import per_line
+
+    lines = per_line(spark, small_dir, ["level", "time_ms", continuation("value").alias("cont")])
+    order = ("file_path", "minute_of_day")
+    whole = _collect(L.minute_features(lines), *order)
+    assert whole
+    monkeypatch.setattr(L, "OFFSET_CHUNK_BYTES", 4096)
+    assert _collect(L.minute_features(lines), *order) == whole
+    shuffled = lines.repartition(7).sortWithinPartitions(F.rand(5))
+    assert _collect(L.minute_features(shuffled), *order) == whole
