@@ -37,3 +37,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_longest_message_needs_no_deduplicating_shuffle(spark, small_dir):
     text = _formatted(rp.max_length_by_level(spark, small_dir))
     assert text.count("Arguments: hashpartitioning") == 1
+
+
+def test_per_file_sequences_stay_in_the_jvm(spark, small_dir):
+    from logtally.plans import learning as lr
+    from logtally.plans import timeline as tl
+
+    for df in (tl.line_timestamp_reconstruction(spark, small_dir), lr.minute_features(spark, small_dir)):
+        text = _formatted(df)
+        assert "Window" in text
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert python_node not in text
