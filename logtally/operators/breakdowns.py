@@ -216,15 +216,8 @@ def all_pattern_matches(logs: DataFrame, pattern: str = DEFAULT_PATTERN, *, key=
     return exploded.select(*key_columns, (F.col("pos") + 1).cast("int").alias("match_no"), "match")
 
 
-# Patterns tested together in one pass over the lines; each adds one test per
-# line and one broadcast name row, so longer lists run in several exact passes.
-PATTERNS_PER_PASS = 64
-
-
-def multi_pattern_counts(
-    logs: DataFrame, patterns: Sequence[tuple[int, str]], *, key=None, per_pass: int = PATTERNS_PER_PASS
-) -> DataFrame:
-    """Counted lines per (setting_id, level) for several patterns, ``per_pass`` per pass over the lines.
+def multi_pattern_counts(logs: DataFrame, patterns: Sequence[tuple[int, str]], *, key=None) -> DataFrame:
+    """Counted lines per (setting_id, level) for several patterns, in one pass over the lines.
 
     ``patterns`` is a configuration list of (setting_id, pattern). Each pattern
     becomes its own literal ``rlike`` (compiled once per task), every line yields
@@ -232,15 +225,6 @@ def multi_pattern_counts(
     """
     if not patterns:
         return logs.sparkSession.createDataFrame([], "setting_id int, pattern string, level string, cnt bigint")
-    patterns = list(patterns)
-    out = None
-    for i in range(0, len(patterns), per_pass):
-        part = _pattern_pass(logs, patterns[i : i + per_pass], key)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _pattern_pass(logs: DataFrame, patterns: list[tuple[int, str]], key) -> DataFrame:
     msg = F.col("message")
     ids = F.filter(
         F.array(*[F.when(msg.rlike(p), F.lit(int(sid))) for sid, p in patterns]), lambda x: x.isNotNull()
@@ -253,7 +237,7 @@ def _pattern_pass(logs: DataFrame, patterns: list[tuple[int, str]], key) -> Data
     names = logs.sparkSession.createDataFrame(
         [(int(s), p) for s, p in patterns], "setting_id int, pattern string"
     )
-    return counts.join(F.broadcast(names), "setting_id").select("setting_id", "pattern", "level", "cnt")
+    return counts.join(names, "setting_id").select("setting_id", "pattern", "level", "cnt")
 
 
 

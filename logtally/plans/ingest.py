@@ -24,8 +24,7 @@ from logtally.sources.tables import LINE_KEY
 
 KEY = list(LINE_KEY)
 
-# Runs taking at most this many files push the file list into the line scan.
-PUSHED_FILE_LIST_LIMIT = 1000
+DAY_MICROS = 86_400_000_000
 
 PARSED_TABLE_SCHEMA = (
     "file_path string, byte_offset long, host string, log_date date, time_text string, "
@@ -33,24 +32,17 @@ PARSED_TABLE_SCHEMA = (
 )
 
 
-def _micros(ts: dt.datetime | None) -> int | None:
-    if ts is None:
-        return None
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
 def ingest_landed_files(
     spark: SparkSession,
     files: DataFrame,
     lines: DataFrame,
     root: str,
-    landed_until: dt.datetime | None = None,
+    landed_until: dt.datetime | int | None = None,
 ) -> int:
     """One run: parse the lines of files landed after the committed watermark (and not after
     ``landed_until``) and append them as one committed batch. Returns the number of files taken.
 
+    ``landed_until`` is a time with a time zone or microseconds since 1970 in UTC.
     Files with equal landed_at always fall in the same run; a null landed_at is never taken.
     """
     log = CommitLog(spark, root)
@@ -59,16 +51,15 @@ def ingest_landed_files(
     if done is not None:
         todo = todo.where(F.unix_micros("landed_at") > F.lit(int(done)))
     if landed_until is not None:
-        todo = todo.where(F.unix_micros("landed_at") <= F.lit(_micros(landed_until)))
+        if isinstance(landed_until, dt.datetime):
+            if landed_until.tzinfo is None:
+                raise ValueError("landed_until needs a time zone")
+            landed_until = (landed_until - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+        todo = todo.where(F.unix_micros("landed_at") <= F.lit(landed_until))
     todo = todo.select("file_path", "log_date", "landed_at").checkpoint(eager=True)
     summary = todo.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("landed_at")).alias("hi")).collect()[0]
     if not summary["n"]:
         return 0
-    if summary["n"] <= PUSHED_FILE_LIST_LIMIT:
-        # a short list of files goes into the scan as an IN filter, so Parquet
-        # statistics skip row groups of other files; long lists use the join alone
-        paths = [r["file_path"] for r in todo.select("file_path").collect()]
-        lines = lines.where(F.col("file_path").isin(paths))
     batch_lines = lines.join(todo.select("file_path", "log_date"), "file_path", "inner")
     distinct = (
         batch_lines.where(F.col("value").isNotNull())
@@ -103,13 +94,13 @@ def incremental_log_ingest(
     root = root or new_job_dir(spark, "parsed-lines")
     files = tables.read_table(spark, data_dir, "log_files")
     lines = tables.log_lines(spark, data_dir)
-    span = files.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).collect()[0]
+    landed = F.unix_micros("landed_at")
+    span = files.agg(F.min(landed).alias("lo"), F.max(landed).alias("hi")).first()
     if span["lo"] is not None:
-        day = dt.datetime.combine(span["lo"].date(), dt.time(), tzinfo=dt.timezone.utc)
-        last = span["hi"] if span["hi"].tzinfo else span["hi"].replace(tzinfo=dt.timezone.utc)
-        while day <= last:
-            day += dt.timedelta(days=run_every_days)
-            ingest_landed_files(spark, files, lines, root, landed_until=day)
+        until = span["lo"] // DAY_MICROS * DAY_MICROS
+        while until <= span["hi"]:
+            until += run_every_days * DAY_MICROS
+            ingest_landed_files(spark, files, lines, root, landed_until=until)
     return parsed_table(spark, root)
 
 
@@ -154,13 +145,17 @@ def parsed_lines_upsert(
     one batch for deliveries without a shipping time."""
     root = root or new_job_dir(spark, "keyed-lines")
     deliveries = tables.log_lines(spark, data_dir)
-    days = F.floor(F.unix_seconds("shipped_at") / 86400).cast("int")
-    utc_day = F.date_from_unix_date(days - F.pmod(days, F.lit(int(batch_days))))
-    day = F.coalesce(F.date_format(utc_day, "yyyy-MM-dd"), F.lit("unshipped"))
-    keyed = deliveries.withColumn("_batch", day)
-    days = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in days:
-        upsert_deliveries(spark, keyed.where(F.col("_batch") == b).drop("_batch"), root, batch_key=b)
+    day = F.floor(F.unix_seconds("shipped_at") / 86400).cast("int")
+    starts = deliveries.select((day - F.pmod(day, F.lit(int(batch_days)))).alias("start")).distinct().orderBy("start")
+    for start in [r["start"] for r in starts.collect()]:
+        if start is None:
+            batch, name = deliveries.where(F.col("shipped_at").isNull()), "unshipped"
+        else:
+            # Plain bounds on the column, so that the scan can skip other weeks.
+            low, high = (F.timestamp_seconds(F.lit(d * 86400)) for d in (start, start + batch_days))
+            batch = deliveries.where((F.col("shipped_at") >= low) & (F.col("shipped_at") < high))
+            name = str(dt.date(1970, 1, 1) + dt.timedelta(days=start))
+        upsert_deliveries(spark, batch, root, batch_key=name)
     return upserted_table(spark, root)
 
 

@@ -286,30 +286,14 @@ def valid_settings(settings: DataFrame) -> list[SavedSetting]:
     return out
 
 
-# Settings evaluated together in one pass over the lines. Each adds one pattern
-# test to every line, and their metadata is broadcast, so a pass holds a bounded
-# number; a larger settings table runs in several passes, every setting counted.
-SETTINGS_PER_PASS = 64
-
-
-def saved_setting_counts(
-    logs: DataFrame, plans: list[SavedSetting], key=KEY, per_pass: int = SETTINGS_PER_PASS
-) -> DataFrame:
-    """Counted lines of every saved setting, ``per_pass`` settings per pass over ``logs``.
+def saved_setting_counts(logs: DataFrame, plans: list[SavedSetting], key=KEY) -> DataFrame:
+    """Counted lines of every saved setting, in one pass over ``logs``.
 
     Each line carries the ids of the settings that count it (one literal pattern
-    test per setting); lines are de-duplicated once per pass on their key, then
-    exploded and aggregated per (setting_id, slot, level) with the line count and
-    the longest message. ``slot`` is null for settings that do not read the time.
+    test per setting); lines are de-duplicated once on their key, then exploded
+    and aggregated per (setting_id, slot, level) with the line count and the
+    longest message. ``slot`` is null for settings that do not read the time.
     """
-    groups = [plans[i : i + per_pass] for i in range(0, len(plans), per_pass)]
-    out = _settings_pass(logs, groups[0], key)
-    for group in groups[1:]:
-        out = out.unionByName(_settings_pass(logs, group, key))
-    return out
-
-
-def _settings_pass(logs: DataFrame, plans: list[SavedSetting], key) -> DataFrame:
     spark = logs.sparkSession
     has3 = has_tokens("value", 3)
     parses = time_parses("time_text")
@@ -330,8 +314,7 @@ def _settings_pass(logs: DataFrame, plans: list[SavedSetting], key) -> DataFrame
         "setting_id int, n long, off long",
     )
     exploded = per_line.select("level", "time_ms", "message_length", F.explode("_ids").alias("setting_id"))
-    # at most ``SETTINGS_PER_PASS`` rows
-    joined = exploded.join(F.broadcast(meta), "setting_id")
+    joined = exploded.join(meta, "setting_id")
     shifted = F.col("time_ms") - F.col("off") * 1000
     width = F.col("n") * 1000
     slot = F.when(F.col("n").isNotNull(), F.call_function("div", shifted - F.pmod(shifted, width), width))

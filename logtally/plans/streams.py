@@ -83,14 +83,16 @@ def stream_file_progress(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_job_dir(spark, "feed-alerts")
-    events = os.path.join(root, "events")
-    q = S.start(S.error_alert_events(_feed(spark, data_dir)), os.path.join(root, "checkpoint"), sink_path=events)
+    table = os.path.join(root, "table")
+    q = S.start(
+        S.error_alert_updates(_feed(spark, data_dir)),
+        os.path.join(root, "checkpoint"),
+        foreach_batch=S.LatestRowsSink(table),
+        output_mode="update",
+    )
     S.run_to_end(q)
-    try:
-        log = spark.read.parquet(events)
-    except Exception:
-        log = spark.createDataFrame([], S.ALERT_OUTPUT)
-    return S.alerts_table(log)
+    alerts = S.latest_rows(spark, table, ["file_path", "slot"], "file_path string, slot long, host string, cnt long")
+    return alerts.select("host", "file_path", "slot", bucket_label("slot", 60).alias("bucket"), "cnt")
 
 
 def stream_late_record_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -30,10 +30,9 @@ class CommitLog:
 
     def commits(self) -> DataFrame:
         """Latest commit per batch key."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
+        if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         latest = log.groupBy("batch_key").agg(F.max_by(F.struct("batch_order", "path", "committed_at"), "committed_at").alias("c"))
         return latest.select("batch_key", "c.batch_order", "c.path", "c.committed_at")
 
@@ -58,7 +57,7 @@ class CommitLog:
         """The ``sources`` records of the committed attempts."""
         names = [os.path.basename(r["path"]) for r in self.commits().select("path").collect()]
         paths = [os.path.join(self.root, "sources", n) for n in names]
-        existing = [p for p in paths if _exists(self.spark, p)]
+        existing = [p for p in paths if path_exists(self.spark, p)]
         if not existing:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*existing)
@@ -71,6 +70,7 @@ class CommitLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a failing file system raises."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)

@@ -1,11 +1,9 @@
 """Structured Streaming over the live line feed.
 
 The feed is at-least-once: a record may arrive again as an exact copy. Records
-are de-duplicated on (feed_partition, feed_offset) with
-``dropDuplicatesWithinWatermark`` on ``received_at``: a copy carries the
-original's ``received_at``, so it is either caught by the de-duplication state
-or, once the watermark has passed, dropped as late. State is kept for
-``dedup_delay`` of arrival time only.
+are de-duplicated on (feed_partition, feed_offset) without a watermark, so a
+record counts once however late it arrives. The state holds one key for each
+record; a RocksDB state store keeps it on disk.
 
 Aggregates run in update mode and are written by :class:`LatestRowsSink`, which
 appends each micro-batch's changed rows tagged with the batch id; the table's
@@ -16,16 +14,15 @@ progress in a checkpoint folder and resumes from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logtally.functions.columns import DEFAULT_PATTERN, bucket_label, strip_bom, time_slot
+from logtally.functions.columns import DEFAULT_PATTERN, strip_bom, time_slot
 from logtally.operators.records import counted_lines, parse_logs
+from logtally.sinks.commit_log import path_exists
 from logtally.sources.tables import LINE_FEED_SCHEMA
 
 FEED_KEY = ("feed_partition", "feed_offset")
@@ -43,9 +40,9 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def distinct_records(feed: DataFrame, dedup_delay: str = "24 hours") -> DataFrame:
+def distinct_records(feed: DataFrame) -> DataFrame:
     """Each (feed_partition, feed_offset) once."""
-    return feed.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(list(FEED_KEY))
+    return feed.dropDuplicates(list(FEED_KEY))
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
@@ -66,10 +63,9 @@ class LatestRowsSink:
 
 def latest_rows(spark: SparkSession, path: str, key: Sequence[str], schema: str) -> DataFrame:
     """Current rows of a :class:`LatestRowsSink` table: per key, the row of the latest batch."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    table = spark.read.parquet(path)
     cols = [c for c in table.columns if c not in (*key, "_batch")]
     latest = table.groupBy(*key).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
     return latest.select(*key, *[F.col("_row")[c].alias(c) for c in cols])
@@ -137,71 +133,14 @@ def file_progress_updates(records: DataFrame) -> DataFrame:
     )
 
 
-ALERT_STATE = "cnt long, alerted boolean"
-ALERT_OUTPUT = "file_path string, slot long, host string, cnt long, raised boolean"
-
-
-def _alert_step(threshold: int, keep_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n = 0
-        host = None
-        newest = None
-        for pdf in batches:
-            n += len(pdf)
-            if len(pdf):
-                if host is None:
-                    host = pdf["host"].iloc[0]
-                top = pd.to_datetime(pdf["received_at"]).max()
-                newest = top if newest is None else max(newest, top)
-        cnt, alerted = state.get if state.exists else (0, False)
-        cnt += n
-        raised = False
-        if not alerted and cnt >= threshold:
-            alerted, raised = True, True
-        state.update((cnt, alerted))
-        if newest is not None:
-            state.setTimeoutTimestamp(int(pd.Timestamp(newest).value // 1_000_000) + keep_ms)
-        if alerted and n:
-            yield pd.DataFrame(
-                {"file_path": [key[0]], "slot": [key[1]], "host": [host], "cnt": [cnt], "raised": [raised]}
-            )
-
-    return step
-
-
-def error_alert_events(
-    records: DataFrame,
-    threshold: int = 10,
-    slot_seconds: int = 60,
-    pattern: str = DEFAULT_PATTERN,
-    keep_state_ms: int = 48 * 3_600_000,
+def error_alert_updates(
+    records: DataFrame, threshold: int = 10, slot_seconds: int = 60, pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:
-    """Alert events per (file_path, slot): one ``raised`` row when the count first reaches
-    ``threshold``, then an update row whenever an alerted group's count grows.
-
-    A custom stateful operator (``applyInPandasWithState``) keeps each group's
-    count and alert flag, so an alert is raised once and never withdrawn. A
-    group's state is dropped once the arrival-time watermark has passed its
-    newest record by ``keep_state_ms``, which bounds the state to recent groups.
-    """
+    """Running counts per (file_path, slot) once they have reached ``threshold``; an alert is never withdrawn."""
     lines = counted_lines(parsed_records(records), pattern, timed=True, level="ERROR")
-    keyed = lines.select("file_path", time_slot("time_ms", slot_seconds).alias("slot"), "host", "received_at")
-    return keyed.groupBy("file_path", "slot").applyInPandasWithState(
-        _alert_step(threshold, keep_state_ms), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def alerts_table(events: DataFrame, slot_seconds: int = 60) -> DataFrame:
-    """Final alerts from the event log: one row per raised group with its latest count."""
-    final = events.groupBy("file_path", "slot").agg(
-        F.max("cnt").alias("cnt"), F.max("host").alias("host"), F.max(F.col("raised").cast("int")).alias("r")
-    )
-    return final.where(F.col("r") == 1).select(
-        "host", "file_path", "slot", bucket_label("slot", slot_seconds).alias("bucket"), "cnt"
-    )
+    keyed = lines.select("file_path", time_slot("time_ms", slot_seconds).alias("slot"), "host")
+    counts = keyed.groupBy("file_path", "slot").agg(F.max("host").alias("host"), F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("cnt") >= threshold)
 
 
 def late_records(records: DataFrame, files: DataFrame, hosts: DataFrame, max_delay_s: float = 3600.0) -> DataFrame:

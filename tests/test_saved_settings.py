@@ -43,19 +43,25 @@ def test_one_pass_equals_one_job_per_setting(spark, small_dir, scratch):
     assert all(name.startswith("setting-") for name in written)
 
 
-def test_settings_split_into_passes_count_the_same(spark, small_dir):
+def test_settings_counted_together_or_alone_are_the_same(spark, small_dir):
     logs = parsed_deliveries(spark, small_dir)
     plans = rp.valid_settings(tables.read_table(spark, small_dir, "report_settings"))
     assert len(plans) > 1
     one = sorted(map(tuple, rp.saved_setting_counts(logs, plans).collect()))
-    split = sorted(map(tuple, rp.saved_setting_counts(logs, plans, per_pass=1).collect()))
+    split = sorted(tuple(r) for p in plans for r in rp.saved_setting_counts(logs, [p]).collect())
     assert one == split and one
 
 
-def test_patterns_split_into_passes_count_the_same(spark, small_dir):
+def test_patterns_counted_together_or_alone_are_the_same(spark, small_dir):
     logs = parsed_deliveries(spark, small_dir)
     plans = rp.valid_settings(tables.read_table(spark, small_dir, "report_settings"))
     patterns = [(p.setting_id, p.pattern) for p in plans]
     one = sorted(map(tuple, B.multi_pattern_counts(logs, patterns, key=rp.KEY).collect()))
-    split = sorted(map(tuple, B.multi_pattern_counts(logs, patterns, key=rp.KEY, per_pass=2).collect()))
+    split = sorted(tuple(r) for p in patterns for r in B.multi_pattern_counts(logs, [p], key=rp.KEY).collect())
     assert one == split and one
+
+
+def test_many_patterns_read_the_lines_once(spark, small_dir):
+    logs = parsed_deliveries(spark, small_dir)
+    counts = B.multi_pattern_counts(logs, [(i, f"a{i}") for i in range(70)], key=rp.KEY)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1

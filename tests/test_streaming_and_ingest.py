@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,8 +65,9 @@ def test_parsed_ingest_is_exactly_once(spark, mid_dir, scratch):
     lines = tables.log_lines(spark, mid_dir)
     interrupted = os.path.join(scratch, "interrupted")
     # first run takes the early files
-    span = files.agg(F.min("landed_at"), F.max("landed_at")).first()
-    middle = span[0] + (span[1] - span[0]) / 2
+    landed = F.unix_micros("landed_at")
+    span = files.agg(F.min(landed), F.max(landed)).first()
+    middle = (span[0] + span[1]) // 2
     ig.ingest_landed_files(spark, files, lines, interrupted, landed_until=middle)
     # a stopped run: rows written to an attempt folder but never committed
     orphan = ig.parsed_table(spark, interrupted).limit(5)
@@ -98,3 +101,34 @@ def test_upsert_replay_and_order(spark, mid_dir, scratch):
     assert a.agg(F.sum("deliveries")).first()[0] == deliveries.count()
     assert len(CommitLog(spark, one).commits().collect()) == 2
 
+
+def _late_feed(spark, folder):
+    """Made-up errors of one file and minute: partition 1 arrives up to eight days after partition 0, with copies."""
+    start = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    for day in range(12):
+        partition, received = day % 2, start + dt.timedelta(days=8 if day == 1 else 0, hours=day)
+        row = (partition, day, received, "h1", "/log/a", day * 100, "10:00:01.000 [main] ERROR - ae0ae0ae0ae0ae0")
+        spark.createDataFrame([row, row], tables.LINE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_streams_count_records_however_late(spark, scratch):
+    source = os.path.join(scratch, "data", "line_feed.parquet")
+    _late_feed(spark, source)
+    records = S.distinct_records(S.read_feed(spark, source, max_files_per_trigger=1))
+    for name, updates, key in (
+        ("alerts", S.error_alert_updates(records), ["file_path", "slot"]),
+        ("counts", S.interval_level_updates(records), ["slot", "level"]),
+    ):
+        table = os.path.join(scratch, name)
+        S.run_to_end(S.start(updates, f"{table}-state", foreach_batch=S.LatestRowsSink(table), output_mode="update"))
+        assert [r["cnt"] for r in S.latest_rows(spark, table, key, "").collect()] == [12]
+
+
+def test_unreadable_commit_log_raises(spark, scratch):
+    log = CommitLog(spark, scratch)
+    assert log.commits().count() == 0
+    os.makedirs(log.commits_path)
+    with open(os.path.join(log.commits_path, "part-0.parquet"), "w") as file:
+        file.write("made-up damage: no Parquet data")
+    with pytest.raises(Exception):
+        log.commits().collect()
