@@ -6,13 +6,13 @@
 * sampled shares: a Bernoulli sample decided by a hash of the line's key and a
   seed, so copies of one line share the decision and the same seed keeps the
   same lines on any cluster layout;
-* frequent messages: per-partition counts pruned below a fraction of the
-  partition, summed across partitions (error bounded by that fraction of all
-  lines).
+* frequent messages: a bounded number of counters for each partition, summed
+  across partitions (error bounded by a fraction of all lines).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -36,7 +36,7 @@ def approx_distinct_messages_by_level(
     Levels whose estimate is below ``exact_below`` get an exact distinct count,
     computed only over those levels' lines.
     """
-    lines = one_per_line(counted_lines(logs, pattern), key, ["level", "message"])
+    lines = one_per_line(counted_lines(logs, pattern), key, ["level", "message"]).checkpoint(eager=True)  # read twice
     est = lines.groupBy("level").agg(
         F.count(F.lit(1)).alias("cnt"), F.approx_count_distinct("message", rsd).alias("est")
     )
@@ -59,8 +59,8 @@ def approx_message_length_quantiles(
     accuracy: int = 10000,
 ) -> DataFrame:
     """Per level: line count and approximate 50th, 90th and 99th percentile of message length."""
-    lines = one_per_line(counted_lines(logs, pattern), key, ["level", "message"])
-    lengths = lines.select("level", utf16_length("message").alias("len"))
+    measured = counted_lines(logs, pattern).withColumn("len", utf16_length("message"))
+    lengths = one_per_line(measured, key, ["level", "len"])
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     out = lengths.groupBy("level").agg(F.count(F.lit(1)).alias("cnt"), q.alias("q"))
     return out.select(
@@ -109,8 +109,9 @@ def sampled_level_shares(
 def frequent_items(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Values of ``col`` occurring in at least ``support`` of the rows, with estimated counts.
 
-    Each partition counts its values and keeps those above ``error / 2`` of its
-    rows; summing the kept counts underestimates any value by at most
+    Each partition keeps ``2 / error`` counters. When there are more, the largest
+    count that no longer fits is taken off all of them, so a count falls short by
+    at most ``error / 2`` of the partition's rows, and the sums by at most
     ``error / 2`` of all rows. Values whose estimate reaches ``support - error/2``
     are reported: every value at ``support`` is found, none below
     ``support - error`` is, and every estimate is within ``error / 2``.
@@ -118,6 +119,7 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.001, error: float
     pass.
     """
     theta = error / 2.0
+    counters = math.ceil(1 / theta)
 
     def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
@@ -126,11 +128,13 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.001, error: float
             vc = batch[col].value_counts(dropna=True)
             rows += int(len(batch))
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > counters:
+                excess = counts.nlargest(counters + 1).iloc[-1]
+                counts = counts[counts > excess] - excess
         if counts is None:
             yield pd.DataFrame({"item": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64"), "total": pd.Series([], dtype="bool")})
             return
-        kept = counts[counts > theta * rows]
-        out = pd.DataFrame({"item": kept.index.astype(object), "n": kept.values.astype("int64"), "total": False})
+        out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64"), "total": False})
         tail = pd.DataFrame({"item": [None], "n": [rows], "total": [True]})
         yield pd.concat([out, tail], ignore_index=True)
 

@@ -6,13 +6,14 @@
   at most 1,440 minute rows, never over lines.
 * :func:`incident_minute_scores` trains a gradient-boosted tree classifier on
   reviewed minutes and scores every minute.
-* :func:`message_templates` masks the variable fields of each line (numbers,
-  identifiers, random tokens) so lines of the same template share one key.
+* :func:`message_templates` finds the words that vary among lines of one kind and
+  masks them, so lines of the same template share one key.
 * :func:`interval_profiles` clusters intervals by their mix of levels (k-means).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -109,29 +110,48 @@ def incident_minute_scores(features: DataFrame, labels: DataFrame, seed: int = 7
     )
 
 
-# Masks for the variable fields of a log line, applied in order: each matching
-# token is replaced by the placeholder "<*>".
-TEMPLATE_MASKS = (
-    r"\b\d+(\.\d+)*\b",  # numbers and dotted numbers
-    r"\b[0-9a-fA-F]{8,}\b",  # long hexadecimal identifiers
-    r"(?<=\s)\S*[^A-Za-z\s.:()\[\]\-,=#]\S*",  # tokens holding symbols or digits: random payloads
-)
+def line_words(value: str = "value") -> Column:
+    """The words of a line from token 2, its level, on."""
+    return F.split(F.trim(F.expr(f"substring_index(rtrim({value}), ' ', 2 - n_tokens)")), " +")
 
 
-def message_templates(lines: DataFrame) -> DataFrame:
-    """Add ``template``: the line after its time and thread, with variable tokens masked.
+def message_templates(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
+    """Templates of the lines: ``template``, ``lines``, ``levels``, ``hosts`` and an ``example``.
 
-    ``lines`` needs ``value`` and ``n_tokens``; the text from token 2 (the level)
-    onward is kept, so the level and logger stay part of the template.
+    Lines of the same level, logger and number of words are compared. A word that
+    few of them have at its place varies and becomes ``<*>``. Templates that still
+    describe few lines are merged into one for their level and logger. Few means
+    less than ``min_share`` of all lines, or a single one; the share bounds the
+    number of templates, whatever the number of lines.
+
+    ``lines`` holds one row per physical line with ``words`` (:func:`line_words`),
+    ``level`` and ``host``.
     """
-    body = F.when(
-        F.col("n_tokens") >= 3, F.expr("substring_index(rtrim(value), ' ', 2 - n_tokens)")
-    ).otherwise(F.rtrim("value"))
-    masked = F.concat(F.lit(" "), body)
-    for pattern in TEMPLATE_MASKS:
-        masked = F.regexp_replace(masked, pattern, "<*>")
-    masked = F.regexp_replace(F.trim(masked), r"(<\*>\s*)+", "<*> ")
-    return lines.withColumn("template", F.trim(masked))
+    lines = lines.select(
+        "words", "level", "host", F.struct(F.size("words"), F.get("words", F.lit(0)), F.get("words", F.lit(1))).alias("kind")
+    ).checkpoint(eager=True)  # read for the words' counts and again for the templates
+    least = max(2, math.ceil(min_share * lines.count()))
+    at_place = lines.select("kind", F.posexplode("words").alias("place", "word")).groupBy("kind", "place", "word").count()
+    constant = at_place.where(F.col("count") >= least).groupBy("kind", "place").agg(F.collect_set("word").alias("words"))
+    constant = constant.groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("place", "words"))).alias("constant"))
+    masked = F.transform(
+        "words", lambda word, place: F.when(F.array_contains(F.col("constant")[place], word), word).otherwise("<*>")
+    )
+    head = F.array_join(F.slice(masked, 1, 2), " ")
+    found = lines.join(constant, "kind", "left").select(
+        F.array_join(masked, " ").alias("template"), head.alias("head"), "level", "host", F.array_join("words", " ").alias("example")
+    )
+    found = found.groupBy("template", "head", "level", "host").agg(F.count(F.lit(1)).alias("lines"), F.min("example").alias("example"))
+    for wider in (F.concat("head", F.lit(" <*>")), F.lit("<*>")):
+        totals = found.groupBy("template").agg(F.sum("lines").alias("total"))
+        template = F.when(F.col("total") >= least, F.col("template")).otherwise(wider)
+        found = found.join(totals, "template").withColumn("template", template).drop("total")
+    return found.groupBy("template").agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("level").alias("levels"),
+        F.count_distinct("host").alias("hosts"),
+        F.min("example").alias("example"),
+    )
 
 
 def interval_profiles(
@@ -149,7 +169,8 @@ def interval_profiles(
         for lv in levels
     ]
     per_slot = counts.groupBy("slot").agg(F.sum("cnt").cast("long").alias("total"), *shares)
-    per_slot = per_slot.withColumn("log_total", F.log1p("total"))
+    # the scaler and k-means read this small table many times
+    per_slot = per_slot.withColumn("log_total", F.log1p("total")).checkpoint(eager=True)
     cols = [f"{lv.lower()}_share" for lv in levels] + ["log_total"]
     pipe = Pipeline(
         stages=[
@@ -163,6 +184,3 @@ def interval_profiles(
     return out.select(
         "slot", bucket_label("slot", interval_seconds).alias("bucket"), "total", *cols[:-1], "cluster"
     )
-
-
-

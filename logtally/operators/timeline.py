@@ -91,6 +91,7 @@ def daily_bucket_profile(logs: DataFrame, files: DataFrame, interval_seconds: in
     lines = counted_timed(logs).withColumn("slot", time_slot("time_ms", interval_seconds))
     per_file = lines.groupBy("file_path", "slot", "level").agg(F.count(F.lit(1)).alias("n"))
     dated = per_file.join(files.select("file_path", "log_date"), "file_path").where(F.col("log_date").isNotNull())
+    dated = dated.groupBy("log_date", "slot", "level").agg(F.sum("n").alias("n")).checkpoint(eager=True)  # small, read twice
     days = dated.agg(F.count_distinct("log_date")).scalar()
     totals = dated.groupBy("slot", "level").agg(F.sum("n").cast("long").alias("total_cnt"))
     return totals.withColumn("days", days).select(
@@ -114,6 +115,7 @@ def anomalous_intervals(
     lines = lines.withColumn("slot", time_slot("time_ms", interval_seconds))
     per_file = lines.groupBy("file_path", "slot", "level").agg(F.count(F.lit(1)).alias("n"))
     dated = per_file.join(files.select("file_path", "log_date"), "file_path").where(F.col("log_date").isNotNull())
+    dated = dated.groupBy("log_date", "slot", "level").agg(F.sum("n").alias("n")).checkpoint(eager=True)  # small, read several times
     n_dates = dated.agg(F.count_distinct("log_date")).scalar()
     errors = dated.where(level_equals_ignore_case("level", "ERROR"))
     c = errors.groupBy("log_date", "slot").agg(F.sum("n").cast("long").alias("cnt"))
@@ -165,7 +167,7 @@ def zero_filled_interval_counts(logs: DataFrame, interval_seconds: int = 5, *, k
     lines = counted_timed(logs, key=key, columns=("level", "time_ms")).where(F.col("time_ms") < MS_PER_DAY)
     counts = lines.groupBy(time_slot("time_ms", interval_seconds).alias("slot"), "level").agg(
         F.count(F.lit(1)).alias("cnt")
-    )
+    ).checkpoint(eager=True)  # at most a day of slots for each level, read twice
     spans = counts.groupBy("level").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
     grid = spans.select("level", F.explode(F.sequence("lo", "hi")).alias("slot"))
     filled = grid.join(counts, ["level", "slot"], "left")
@@ -180,7 +182,7 @@ def zero_filled_interval_counts(logs: DataFrame, interval_seconds: int = 5, *, k
 def error_burst_sessions(logs: DataFrame, gap_ms: int = 30_000) -> DataFrame:
     """Per file, error lines grouped into sessions split by gaps longer than ``gap_ms``."""
     lines = counted_timed(logs, level="ERROR", columns=("file_path", "byte_offset", "time_ms"))
-    lines = lines.withColumn("_chunk", chunk_of("time_ms", TIME_CHUNK_MS))
+    lines = lines.withColumn("_chunk", chunk_of("time_ms", TIME_CHUNK_MS)).checkpoint(eager=True)  # read twice by the chunked scan
     order = ["time_ms", "byte_offset"]
 
     def starts_session(t: Column, prev: Column) -> Column:
@@ -329,12 +331,12 @@ def ingest_lag_by_host(deliveries: DataFrame, stamps: DataFrame, late_seconds: f
     rows = deliveries.where(F.col("shipped_at").isNotNull()).join(
         stamps.where(F.col("event_ts").isNotNull()).select(*KEY, "event_ts"), list(KEY)
     ).select("host", lag.alias("lag_s"))
-    stats = rows.groupBy("host").agg(
+    ranked = with_position(rows, ["host", "lag_s"], "pos")
+    stats = ranked.groupBy("host").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max("lag_s").alias("max_lag_s"),
         F.avg(F.when(F.col("lag_s") > late_seconds, 1.0).otherwise(0.0)).alias("late_share"),
     )
-    ranked = with_position(rows, ["host", "lag_s"], "pos")
     first = ranked.groupBy("host").agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
     target = first.select("host", (F.col("first_pos") + F.ceil(F.col("n") / 2) - 1).cast("long").alias("pos"))
     medians = ranked.join(target, ["host", "pos"]).select("host", F.col("lag_s").alias("median_lag_s"))
@@ -372,7 +374,7 @@ def day_over_day_error_change(logs: DataFrame, files: DataFrame, pattern: str =
     lines = one_per_line(counted_lines(logs, pattern, level="ERROR"), KEY, ["file_path", "host"])
     per_file = lines.groupBy("file_path", "host").agg(F.count(F.lit(1)).alias("n"))
     dated = per_file.join(files.select("file_path", "log_date"), "file_path").where(F.col("log_date").isNotNull())
-    daily = dated.groupBy("host", "log_date").agg(F.sum("n").cast("long").alias("cnt"))
+    daily = dated.groupBy("host", "log_date").agg(F.sum("n").cast("long").alias("cnt")).checkpoint(eager=True)  # small, read twice
     spans = daily.groupBy("host").agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
     grid = spans.select("host", F.explode(F.sequence("lo", "hi")).alias("log_date"))
     filled = grid.join(daily, ["host", "log_date"], "left").withColumn("cnt", F.coalesce("cnt", F.lit(0)).cast("long"))
@@ -448,4 +450,3 @@ def stack_traces(lines: DataFrame) -> DataFrame:
         "frames",
         F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("trace"),
     )
-

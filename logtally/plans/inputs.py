@@ -44,17 +44,3 @@ def file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_hosts")
-
-
-def with_file_date(lines: DataFrame, files: DataFrame, keep_unlisted: bool = True) -> DataFrame:
-    """Attach each line's ``log_date`` from the manifest (null for unlisted or undated files).
-
-    The manifest has one row per file, far fewer than lines; the join is a plain
-    equi-join so the optimizer broadcasts it when the statistics show it small
-    and shuffles it otherwise.
-    """
-    how = "left" if keep_unlisted else "inner"
-    joined = lines.join(files.select("file_path", "log_date"), "file_path", how)
-    if not keep_unlisted:
-        joined = joined.where(F.col("log_date").isNotNull())
-    return joined

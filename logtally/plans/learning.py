@@ -39,15 +39,9 @@ def incident_minute_classifier(spark: SparkSession, data_dir: str, held_out_file
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Templates of all parsed lines: template, lines, levels, hosts and one example line."""
+    """Templates of all parsed lines, each with its lines, levels, hosts and an example from the level on."""
     lines = parsed_deliveries(spark, data_dir).where(F.col("value").isNotNull() & (F.col("n_tokens") >= 3))
-    lines = one_per_line(L.message_templates(lines), KEY, ["template", "level", "host", "value"])
-    return lines.groupBy("template").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("level").alias("levels"),
-        F.count_distinct("host").alias("hosts"),
-        F.min("value").alias("example"),
-    )
+    return L.message_templates(one_per_line(lines.withColumn("words", L.line_words()), KEY, ["words", "level", "host"]))
 
 
 def interval_profile_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -1,8 +1,9 @@
 """The report queries over the delivered-lines tables, as functions of ``(spark, data_dir)``.
 
 Each function reads the tables under ``data_dir`` with their declared schemas,
-composes the operators of :mod:`logtally.operators` and returns a lazy
-DataFrame (jobs that write files run their writes before returning).
+composes the operators of :mod:`logtally.operators` and returns a DataFrame.
+Those that write files, rank rows or read an intermediate table several times run
+jobs for it before they return.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from logtally.functions.columns import (
     check_interval,
     has_tokens,
     level_equals_ignore_case,
-    strip_bom,
     time_parses,
     utf16_length,
 )
@@ -54,13 +54,6 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_log_lines(spark, data_dir)
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed physical lines with a non-null value, one row per (file_path, byte_offset)."""
-    deliveries = tables.log_lines(spark, data_dir).where(F.col("value").isNotNull())
-    distinct = deliveries.select(*KEY, "host", "value").distinct()
-    return parse_logs(distinct.withColumn("value", strip_bom("value")))
-
-
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_line(spark, data_dir, ["host", "time_text", "level", "message", "n_tokens"])
 
@@ -383,7 +376,7 @@ def malformed_line_quarantine(
 
 def quarantine_lines(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """The malformed lines with their reasons: lost, blank, too_few_tokens or bad_time."""
-    lines = with_time_of_day(parse_logs(tables.read_log_lines(spark, data_dir)))
+    lines = with_time_of_day(parsed_deliveries(spark, data_dir))
     hit = F.col("message").isNotNull() & F.col("message").rlike(pattern)
     reason = (
         F.when(F.col("value").isNull(), F.lit("lost"))
@@ -391,15 +384,23 @@ def quarantine_lines(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_
         .when(hit & (F.col("n_tokens") < 3), F.lit("too_few_tokens"))
         .when(hit & F.col("time_ms").isNull(), F.lit("bad_time"))
     )
-    return (
-        lines.select(*KEY, "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    # Only bad lines carry their text through the shuffle. A copy with text outranks a lost one.
+    judged = lines.select(*KEY, "value", reason.alias("reason"))
+    copy = F.struct(
+        F.col("value").isNotNull().alias("has_text"), "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
     )
+    best = judged.groupBy(*KEY).agg(F.max(copy).alias("line"))
+    return best.where("line.reason IS NOT NULL").select(*KEY, "line.value", "line.reason")
 
 
 def report_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check reports 1-4 computed from the same lines; one row per check."""
-    logs = parsed_deliveries(spark, data_dir)
+    matching = filter_pattern(parsed_deliveries(spark, data_dir)).select(*KEY, "value")
+    return check_reports(parse_logs(matching.checkpoint(eager=True)))  # four reports read them
+
+
+def check_reports(logs: DataFrame) -> DataFrame:
+    """One row per check on the four reports over parsed ``logs``: ``check_name`` and whether it ``holds``."""
     r1 = R.count_by_interval_level(logs, key=KEY).checkpoint(eager=True)
     r2 = R.rank_intervals(logs, key=KEY).checkpoint(eager=True)
     r3 = R.count_by_level(logs, key=KEY)

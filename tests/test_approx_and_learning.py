@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import utf16_length
+from logtally.operators import learning as L
 from logtally.operators.learning import latest_labels
 from logtally.operators.records import counted_lines, one_per_line
 from logtally.plans import learning as lp
@@ -96,3 +97,17 @@ def test_templates_and_clusters(spark, small_dir):
     )
     clusters = lp.interval_profile_clustering(spark, small_dir, k=3)
     assert {r["cluster"] for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
+
+
+def test_templates_keep_what_recurs_and_mask_what_varies(spark):
+    # Made-up lines: a message that recurs, one with a varying end, and one of a kind.
+    lines = ["INFO - cache warmed"] * 9 + [f"INFO - evicted key{i}" for i in range(20)] + ["WARN - odd"]
+    rows = [(line.split(" "), line.split(" ")[0], f"host{i % 2}") for i, line in enumerate(lines)]
+    found = L.message_templates(spark.createDataFrame(rows, "words array<string>, level string, host string"))
+    got = {r["template"]: (r["lines"], r["levels"], r["hosts"]) for r in found.collect()}
+    assert got == {"INFO - cache warmed": (9, 1, 2), "INFO - evicted <*>": (20, 1, 2), "<*>": (1, 1, 1)}
+
+
+def test_most_templates_cover_several_lines(spark, mid_dir):
+    lines = [r["lines"] for r in lp.log_template_mining(spark, mid_dir).collect()]
+    assert sum(n > 1 for n in lines) > 0.9 * len(lines) and len(lines) < 0.1 * sum(lines)

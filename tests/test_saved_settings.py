@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from logtally.functions.settings import validate_settings
 from logtally.operators import breakdowns as B
 from logtally.plans import jobs
 from logtally.plans import reports as rp
@@ -65,3 +66,17 @@ def test_many_patterns_read_the_lines_once(spark, small_dir):
     logs = parsed_deliveries(spark, small_dir)
     counts = B.multi_pattern_counts(logs, [(i, f"a{i}") for i in range(70)], key=rp.KEY)
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_each_reason_for_a_rejected_setting(spark):
+    good = (1, " Level_Count ", "a+", 5, "ERROR", 0, 1)
+    bad = [(2, "level_count", "a(", 5, None, 0, 1), (3, "interval_level", "a", 0, None, 0, 1), (4, "level_count", "a", 5, None, 0, 0)]
+    checked = validate_settings(spark.createDataFrame([good, *bad], tables.REPORT_SETTINGS_SCHEMA))
+    assert {r["setting_id"]: r["reason"] for r in checked.collect()} == {1: None, 2: "bad_pattern", 3: "bad_interval", 4: "bad_num_files"}
+
+
+def test_invariant_check_tells_a_wrong_report(spark, small_dir, monkeypatch):
+    assert all(r["holds"] for r in rp.report_invariant_check(spark, small_dir).collect())
+    right = rp.R.count_by_level
+    monkeypatch.setattr(rp.R, "count_by_level", lambda *a, **k: right(*a, **k).selectExpr("level", "cnt + 1 AS cnt"))
+    assert {r["check_name"]: r["holds"] for r in rp.report_invariant_check(spark, small_dir).collect()}["interval_sum"] is False
