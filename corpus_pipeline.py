@@ -13,6 +13,10 @@ from logtally.llm import contamination, jobs, near_duplicates, packing, quality,
 from logtally.plans.workspace import new_job_dir
 
 
+#: Words of the shortest passage that may stand only once.
+PASSAGE_WORDS = 51
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return jobs.judged_documents(spark, sf_dir, quality.text_measures(docs)).where("kept").select(docs.columns)
@@ -24,8 +28,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand elsewhere too; those with nothing left go."""
-    cleaned = repeats.remove_repeats(docs).where(F.length("text") > 0)
+    """Documents without passages of over 50 words, or of 400 bytes, that stand elsewhere too; those with no word left go."""
+    cleaned = repeats.remove_repeats(docs, words=PASSAGE_WORDS).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast("long")).select(docs.columns)
 

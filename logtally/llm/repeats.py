@@ -10,6 +10,9 @@ comes more than once can repeat. Neighbouring windows with one anchor form a run
 * different runs with a common anchor are cut out and their suffixes sorted by
   polynomial prefix hashes; neighbours in this order that agree in their first
   ``length`` bytes, checked byte for byte, are repeated.
+
+Runs of words are found in the same way, in texts whose words are replaced by
+64-bit hashes, so that the length of the words and the space between them do not matter.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ ANCHOR_BYTES = 64
 #: Different runs of one anchor that one task sorts; those of commoner anchors are dealt out by the windows' hashes.
 SORTED_RUNS = 20_000
 
+#: Bytes of a word's hash.
+WORD_BYTES = 8
+
 ROW = "row struct<doc_id:long,text_key:long>"
 
 
@@ -38,6 +44,14 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, one after another."""
+    data, offsets = A.text_bytes(texts)
+    starts, ends, first = A.word_spans(data, offsets)
+    places = np.ascontiguousarray(first, np.int64) * WORD_BYTES
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), pa.py_buffer(A.word_hashes(data, starts, ends))])
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Text, first window, number of windows, anchor hash and content hash of each run."""
     windows = np.maximum(np.diff(offsets) - length + 1, 0)
@@ -127,13 +141,19 @@ def _sorted_groups(length: int):
     return find
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row, spans`` of documents with repeated strings: the first and last start of successive ones, in bytes."""
+def repeated_spans(documents: DataFrame, length: int = LENGTH, in_words: bool = False) -> DataFrame:
+    """``row, spans`` of documents with repeated strings: the first and last start of successive ones, in bytes.
+
+    With ``in_words``, strings are ``length`` words long and the bytes are those of the words' hashes.
+    """
+    least_bytes = 2 * length - 1 if in_words else length
+    length = length * WORD_BYTES if in_words else length
+    coded = _word_codes if in_words else lambda texts: texts.cast(pa.binary())
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.slices_by_bytes(batch, "text"):
-                text, start, count, anchor, run = _runs(*A.text_bytes(part.column("text")), length)
+                text, start, count, anchor, run = _runs(*A.text_bytes(coded(part.column("text"))), length)
                 columns = [part.column("row").take(pa.array(text)), pa.array(start), pa.array(count), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "start", "windows", "anchor", "run"])
 
@@ -141,7 +161,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for texts in A.slices_by_bytes(batch, "text"):
                 rows = []
-                for text, wanted in zip(texts.column("text").cast(pa.binary()).to_pylist(), texts.column("wanted").to_pylist(), strict=True):
+                for text, wanted in zip(coded(texts.column("text")).to_pylist(), texts.column("wanted").to_pylist(), strict=True):
                     rows += [(x["anchor"], x["run"], x["runs"], text[x["start"] : x["start"] + x["windows"] + length - 1]) for x in wanted]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "run", "runs", "part"])
 
@@ -156,7 +176,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([parts.column("run").take(pa.array(row)), pa.array(place), pa.array(window.view(np.int64))], ["run", "low", "window"])
 
     texts = documents.select(_row_key().alias("row"), "text")
-    found = written(texts.where(F.octet_length("text") >= length).mapInArrow(runs, f"{ROW}, start long, windows long, anchor long, run long"), "text-runs")
+    found = written(texts.where(F.octet_length("text") >= least_bytes).mapInArrow(runs, f"{ROW}, start long, windows long, anchor long, run long"), "text-runs")
     kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("first"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("runs"), F.sum("copies").alias("copies"))
     kinds = written(kinds.join(anchors.where("copies > 1").select("anchor", "runs"), "anchor"), "repeated-anchors")
@@ -176,18 +196,32 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
-def _kept_parts(text: bytes, spans: list[dict] | None, length: int) -> tuple[bytes, int]:
-    """What is left of a text, and how many pieces went."""
+def _kept_parts(text: bytes, cuts: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What is left of a text without the bytes from start to end of each cut, and how many pieces went."""
     kept, end, removed = [], 0, 0
-    for low, high in sorted((x["low"], x["high"]) for x in spans or ()):
+    for low, high in sorted(cuts):
         if low > end or not removed:
             kept.append(text[end:low])
             removed += 1
-        end = max(end, high + length)
+        end = max(end, high)
     return b"".join([*kept, text[end:]]), removed
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def _word_cuts(texts: pa.Array, spans: list[list[dict] | None], words: int) -> list[list[tuple[int, int]]]:
+    """The bytes of each text that its repeated runs of words take."""
+    if not any(spans):
+        return [[]] * len(spans)
+    data, offsets = A.text_bytes(texts)
+    starts, ends, first = A.word_spans(data, offsets)
+    cuts = []
+    for of_text, word, offset in zip(spans, first[:-1], offsets[:-1], strict=True):
+        # Only strings that start with a whole hash are runs of words.
+        runs = [(-(-x["low"] // WORD_BYTES), x["high"] // WORD_BYTES) for x in of_text or ()]
+        cuts.append([(int(starts[word + low] - offset), int(ends[word + high + words - 1] - offset)) for low, high in runs if low <= high])
+    return cuts
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``documents`` without the bytes that lie in a string of ``length`` bytes that also starts elsewhere.
 
     Adds ``n_bytes`` (before), ``n_removed``, ``n_spans`` (pieces removed) and
@@ -195,6 +229,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     none crosses documents; repeated rows are copies of each other. A character
     that is cut in half is left out of ``text`` but its bytes count for the hash.
     Null texts count as empty and stay null.
+
+    With ``words``, runs of that many words that also start elsewhere go too, however short they are in bytes.
     """
     fields = [f for f in documents.schema.fields]
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
@@ -203,7 +239,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for part in A.slices_by_bytes(batch, "text"):
                 texts = part.column("text").cast(pa.binary()).to_pylist()
-                results = [_kept_parts(t or b"", s, length) for t, s in zip(texts, part.column("_spans").to_pylist(), strict=True)]
+                cuts = [[(x["low"], x["high"] + length) for x in s or ()] for s in part.column("_spans").to_pylist()]
+                if words:
+                    cuts = [a + b for a, b in zip(cuts, _word_cuts(part.column("text"), part.column("_word_spans").to_pylist(), words), strict=True)]
+                results = [_kept_parts(t or b"", c) for t, c in zip(texts, cuts, strict=True)]
                 new = [None if t is None else t.decode() if not n else k.decode("utf-8", "ignore") for t, (k, n) in zip(texts, results, strict=True)]
                 sizes = np.array([len(t or b"") for t in texts], np.int64)
                 left = np.array([len(k) for k, _ in results], np.int64)
@@ -212,6 +251,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, *measures], [*[f.name for f in fields], *added])
 
     spans = repeated_spans(documents, length).select(F.col("row").alias("_of"), F.col("spans").alias("_spans"))
+    if words:
+        word_spans = repeated_spans(documents, words, in_words=True).select(F.col("row").alias("_of"), F.col("spans").alias("_word_spans"))
+        spans = spans.join(word_spans, "_of", "full")
     joined = documents.withColumn("_row", _row_key()).join(spans, F.col("_row") == F.col("_of"), "left").drop("_row", "_of")
     schema = T.StructType([*fields, *[T.StructField(n, T.LongType()) for n in added[:3]], T.StructField(added[3], T.StringType())])
     return joined.mapInArrow(cleaned, schema)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logtally.llm import contamination, near_duplicates, packing, quality, repeats, tokens, toxicity, url_rules, warc
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kapok larch maple nutmeg oak pine".split()
@@ -75,6 +76,19 @@ def test_repeats_match_brute_force(documents, texts, sorted_runs, monkeypatch):
         assert (row["n_bytes"], row["n_removed"], row["n_spans"], row["kept_sha256"], row["row"]) == (len(text), sum(gone), spans, kept, "clash")
 
 
+def test_pipeline_removes_repeated_passages_of_over_50_words(spark):
+    # Made-up passages of short words, far below 400 bytes; the one of 50 words may stay.
+    passage, allowed = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    long_word = "x1y2z3" * 80
+    texts = [f"{text_of(20, 60)} {passage} end {allowed} one", f"{passage.replace(' ', '  ')}\n{text_of(21, 60)} {allowed} two", f" {passage} ", f"p {long_word}\tq", f"r\n{long_word} s", None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r["doc_id"]: r for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert {i: words_of(r["text"]) for i, r in got.items()} == {
+        0: words_of(f"{text_of(20, 60)} end {allowed} one"), 1: words_of(f"{text_of(21, 60)} {allowed} two"), 3: ["p", "q"], 4: ["r", "s"],
+    }
+    assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
 def test_tokens_and_packing_match_whole_text_encoding(documents, texts):
     from tokenizers import Tokenizer
 
