@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -115,14 +114,15 @@ def line_words(value: str = "value") -> Column:
     return F.split(F.trim(F.expr(f"substring_index(rtrim({value}), ' ', 2 - n_tokens)")), " +")
 
 
-def message_templates(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
+def message_templates(lines: DataFrame, min_share: float = 0.0002, min_lines: int = 5) -> DataFrame:
     """Templates of the lines: ``template``, ``lines``, ``levels``, ``hosts`` and an ``example``.
 
     Lines of the same level, logger and number of words are compared. A word that
-    few of them have at its place varies and becomes ``<*>``. Templates that still
-    describe few lines are merged into one for their level and logger. Few means
-    less than ``min_share`` of all lines, or a single one; the share bounds the
-    number of templates, whatever the number of lines.
+    few of them have at its place varies and becomes ``<*>``: fewer than
+    ``min_lines``, or less than ``min_share`` of the lines compared, so that other
+    sources' lines do not matter. Templates that still describe fewer than
+    ``min_lines`` lines are merged into one for their level and logger, which are
+    always kept.
 
     ``lines`` holds one row per physical line with ``words`` (:func:`line_words`),
     ``level`` and ``host``.
@@ -130,22 +130,22 @@ def message_templates(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
     lines = lines.select(
         "words", "level", "host", F.struct(F.size("words"), F.get("words", F.lit(0)), F.get("words", F.lit(1))).alias("kind")
     ).checkpoint(eager=True)  # read for the words' counts and again for the templates
-    least = max(2, math.ceil(min_share * lines.count()))
     at_place = lines.select("kind", F.posexplode("words").alias("place", "word")).groupBy("kind", "place", "word").count()
-    constant = at_place.where(F.col("count") >= least).groupBy("kind", "place").agg(F.collect_set("word").alias("words"))
+    compared = lines.groupBy("kind").agg(F.greatest(F.lit(min_lines), F.ceil(min_share * F.count(F.lit(1)))).alias("least"))
+    constant = at_place.join(compared, "kind").where(F.col("count") >= F.col("least")).groupBy("kind", "place").agg(F.collect_set("word").alias("words"))
     constant = constant.groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("place", "words"))).alias("constant"))
     masked = F.transform(
-        "words", lambda word, place: F.when(F.array_contains(F.col("constant")[place], word), word).otherwise("<*>")
+        "words",
+        lambda word, place: F.when((place < 2) | F.array_contains(F.col("constant")[place], word), word).otherwise("<*>"),
     )
     head = F.array_join(F.slice(masked, 1, 2), " ")
     found = lines.join(constant, "kind", "left").select(
         F.array_join(masked, " ").alias("template"), head.alias("head"), "level", "host", F.array_join("words", " ").alias("example")
     )
     found = found.groupBy("template", "head", "level", "host").agg(F.count(F.lit(1)).alias("lines"), F.min("example").alias("example"))
-    for wider in (F.concat("head", F.lit(" <*>")), F.lit("<*>")):
-        totals = found.groupBy("template").agg(F.sum("lines").alias("total"))
-        template = F.when(F.col("total") >= least, F.col("template")).otherwise(wider)
-        found = found.join(totals, "template").withColumn("template", template).drop("total")
+    totals = found.groupBy("template").agg(F.sum("lines").alias("total"))
+    template = F.when(F.col("total") >= min_lines, F.col("template")).otherwise(F.concat("head", F.lit(" <*>")))
+    found = found.join(totals, "template").withColumn("template", template).drop("total")
     return found.groupBy("template").agg(
         F.sum("lines").alias("lines"),
         F.count_distinct("level").alias("levels"),

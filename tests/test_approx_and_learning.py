@@ -105,7 +105,16 @@ def test_templates_keep_what_recurs_and_mask_what_varies(spark):
     rows = [(line.split(" "), line.split(" ")[0], f"host{i % 2}") for i, line in enumerate(lines)]
     found = L.message_templates(spark.createDataFrame(rows, "words array<string>, level string, host string"))
     got = {r["template"]: (r["lines"], r["levels"], r["hosts"]) for r in found.collect()}
-    assert got == {"INFO - cache warmed": (9, 1, 2), "INFO - evicted <*>": (20, 1, 2), "<*>": (1, 1, 1)}
+    assert got == {"INFO - cache warmed": (9, 1, 2), "INFO - evicted <*>": (20, 1, 2), "WARN - <*>": (1, 1, 1)}
+
+
+def test_templates_of_quiet_sources_do_not_depend_on_busy_ones(spark):
+    # Made-up lines: one busy source beside a message that recurs nine times and a logger with two lines.
+    busy = spark.range(60_000).selectExpr("array('INFO', 'app.Busy', 'served', concat('r', id)) as words", "'INFO' as level", "'a' as host")
+    quiet = [(["WARN", "app.Quiet", "lease", "lost"], "WARN", "b")] * 9 + [(["TRACE", "app.Rare", f"x{i}", "y"], "TRACE", "b") for i in range(2)]
+    found = L.message_templates(busy.unionByName(spark.createDataFrame(quiet, busy.schema)))
+    got = {r["template"]: r["lines"] for r in found.collect()}
+    assert got == {"INFO app.Busy served <*>": 60_000, "WARN app.Quiet lease lost": 9, "TRACE app.Rare <*>": 2}
 
 
 def test_most_templates_cover_several_lines(spark, mid_dir):
