@@ -9,12 +9,13 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logtally.llm import contamination, near_duplicates, packing, quality, repeats, tokens, toxicity, url_rules, warc
+from logtally.llm import contamination, near_duplicates, packing, quality, repeats, tokens, toxicity, transcripts, url_rules, warc
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kapok larch maple nutmeg oak pine".split()
 
@@ -195,6 +196,30 @@ def test_benchmark_leaks(spark, documents):
     assert contamination.without_leaks(documents.unionByName(leaked), benchmark).count() == documents.count() + 1
 
 
+def test_roles_of_long_transcripts_are_those_of_decoding_them_whole(spark, monkeypatch):
+    # Made-up transcripts: answers far longer than a block, and one short transcript.
+    monkeypatch.setattr(transcripts, "BLOCK", 40)
+    turns = [("user", 3), ("assistant", 250), ("user", 70), ("assistant", 130), ("user", 1)]
+    rows = []
+    for transcript, parts in ((None, turns), (1, turns[::-1]), (2, turns[:1])):
+        spoken = [(role, k == 0) for role, n in parts for k in range(n)]
+        rows += [(transcript, i, f"{role}: hello" if begins else "so it goes", role, begins) for i, (role, begins) in enumerate(spoken)]
+    lines = spark.createDataFrame(rows, "transcript long, line long, text string, role string, begins boolean")
+    found = transcripts.recover_roles(lines.drop("role", "begins"), transcripts.fit_roles(lines)).collect()
+    assert {(r["transcript"], r["line"]): (r["role"], r["begins"]) for r in found} == {r[:2]: r[3:] for r in rows} and len(found) == len(rows)
+
+
+def test_borders_of_blocks_lie_on_the_most_likely_path():
+    pick = np.random.default_rng(4)
+    model = transcripts.RoleModel(*(np.log(pick.dirichlet(np.ones(n), size)) for n, size in ((6, None), (6, 6), (20, 6))))
+    for size in (1, 7, 50):
+        features = pick.integers(0, 20, 333)
+        blocks = [features[i : i + size] for i in range(0, 333, size)]
+        ends = transcripts.border_states(np.stack([transcripts.block_scores(model, x, i == 0) for i, x in enumerate(blocks)]))
+        parts = [transcripts.viterbi(model, x, ends[i - 1] if i else None, ends[i]) for i, x in enumerate(blocks)]
+        assert np.concatenate(parts).tolist() == transcripts.viterbi(model, features).tolist()
+
+
 def test_toxicity_finds_what_only_a_pair_tells(spark):
     # Made-up labels: a text is toxic only if it holds both of two words.
     pick, rows = random.Random(5), []
