@@ -1,9 +1,9 @@
 """Quality rules: plain text measures and a likelihood ratio between trusted and all text.
 
-The method counts hashed character n-grams, the last characters of each word, in
-trusted documents and in the whole corpus. A document's score is the mean log
-ratio of the two smoothed distributions over its words, so it does not depend on
-the length. Everything is built from Spark's own expressions.
+The method counts hashed words and pairs of neighbouring words in trusted
+documents and in the whole corpus. A document's score is the mean log ratio of the
+two smoothed distributions over its words and pairs, so it does not depend on the
+length. Everything is built from Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from logtally.llm.storage import written
 SPACES = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-#: Characters of an n-gram.
-GRAM_SIZE = 3
-#: Slots for hashed n-grams: the size of the model, whatever the corpus.
-SLOTS = 1 << 15
+#: Slots for hashed words and pairs, a power of two: the size of the model, whatever the corpus.
+SLOTS = 1 << 18
 #: Trusted documents that the target distribution is fitted on.
 TRUSTED_DOCUMENTS = 20_000
+#: Occurrences added to each slot, trusted as often as the corpus is on average, so that rare words tell little in a corpus of any size.
+ADDED = 10
 #: Mean log ratio below which a document is rejected.
-MIN_SCORE = -1.0
+MIN_SCORE = -0.23
 
 
 def let(value: Column, result) -> Column:
@@ -36,6 +36,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{SPACES}]+"), "")
 
 
+def gram_slots(words: Column) -> Column:
+    """The slots of all words and of all pairs of neighbouring words."""
+    in_range = lambda value: value.bitwiseAND(F.lit(SLOTS - 1))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.concat(F.transform(words, lambda word: in_range(F.hash(word))), F.zip_with(firsts, F.slice(words, 2, F.size(words)), lambda word, after: in_range(F.hash(word, after))))
+
+
 def n_repeated_words(words: Column) -> Column:
     """Words in runs of three words that the text has at least twice, first ones included."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
@@ -58,10 +65,9 @@ def n_repeated_words(words: Column) -> Column:
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
-    """``documents`` with the base measures and ``grams``, the slots of the n-grams; null texts count as empty."""
+    """``documents`` with the base measures and ``grams``, the slots of its words and pairs; null texts count as empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
-    slot = lambda word: (F.pmod(F.hash(F.right(word, F.lit(GRAM_SIZE))), F.lit(SLOTS))).cast("short")
     measured = documents.withColumn("words", words_of(text)).withColumns(
         {
             "n_words": F.size("words").cast("long"),
@@ -69,7 +75,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
             "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": n_repeated_words(F.col("words")).cast("long"),
-            "grams": F.transform("words", slot),
+            "grams": gram_slots(F.col("words")),
         }
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -85,10 +91,10 @@ def log_ratios(measured: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     trusted = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
     grams = measured.select("doc_id", "grams").join(F.broadcast(trusted), "doc_id", "left").select("trusted", F.explode("grams").alias("slot"))
     counts = grams.groupBy("slot").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
-    counts = measured.sparkSession.range(SLOTS).select(F.col("id").cast("short").alias("slot")).join(counts, "slot", "left").fillna(0)
-    lists = counts.agg(F.array_sort(F.collect_list(F.struct("slot", "all", "trusted"))).alias("slots"), F.sum("all").alias("all"), F.sum("trusted").alias("trusted"))
-    share = lambda count, total: (count + 1) / (total + SLOTS)
-    ratio = lambda x: F.log(share(x["trusted"], F.col("trusted")) / share(x["all"], F.col("all"))).cast("float")
+    counts = measured.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot")).join(counts, "slot", "left").fillna(0)
+    lists = counts.agg(F.sort_array(F.collect_list(F.struct("slot", "all", "trusted"))).alias("slots"), F.sum("all").alias("all"), F.sum("trusted").alias("trusted"))
+    usual = (F.col("trusted") + 1) / (F.col("all") + 1)
+    ratio = lambda x: F.log((x["trusted"] + ADDED * usual) / (x["all"] + ADDED) / usual).cast("float")
     return lists.select(F.transform("slots", ratio).alias("ratios"))
 
 
@@ -98,7 +104,7 @@ def judge_quality(measured: DataFrame, trusted_ids: DataFrame, min_score: float
     A document is kept if it passes the base rules (50 words or more, at most half
     of them in repeated runs of three) and its score reaches ``min_score``. Null
     and empty texts fail the base rules. Repeated rows are judged each. Without
-    trusted documents all scores tend to favour rare n-grams alike, so trusted
+    trusted documents all scores tend to favour rare words alike, so trusted
     documents are needed for a useful verdict.
     """
     measured = written(measured, "text-measures")

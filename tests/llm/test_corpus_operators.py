@@ -187,6 +187,21 @@ def test_quality_measures(documents, texts):
         assert tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == expected
 
 
+def test_quality_tells_senseless_order_and_unknown_beginnings(spark):
+    # Made-up texts: sense is that each word has four possible successors; junk has the same words, or the same endings, at random.
+    pick, rows = random.Random(8), []
+    for i in range(900):
+        at, words = pick.randrange(40), []
+        for _ in range(80):
+            at = (7 * at + pick.randrange(4)) % 40 if i < 200 else pick.randrange(40)
+            words.append(f"{'zq' if i >= 800 else 'wo'}{at}ing")
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = quality.judge_quality(quality.text_measures(docs), docs.where("doc_id < 100")).where("not base_failed").collect()
+    assert {r["doc_id"] for r in judged} >= set(range(200, 900)) and len(judged) > 800
+    assert all(r["kept"] == (r["doc_id"] < 200) for r in judged)
+
+
 def test_benchmark_leaks(spark, documents):
     items = [(1, text_of(9, 30) + ". " + text_of(10, 8) + "."), (2, text_of(11, 40)), (3, None), (4, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
