@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import contamination, near_duplicates, packing, quality, repeats, tokens, toxicity, url_rules, warc
+from logtally.llm import contamination, histogram_packing, near_duplicates, packing, quality, repeats, tokens, toxicity, url_rules, warc
 from logtally.llm.storage import written
 from logtally.plans.workspace import new_job_dir
 
@@ -61,6 +61,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def histogram_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into full sequences of 4,096 tokens, with the checksum of each piece's ids."""
+    pieces = histogram_packing.pack_by_histogram(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands elsewhere too, in strings of 400 bytes, and the digest of the rest."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
