@@ -133,25 +133,27 @@ def _negatives(wanted: int, least: int, most: int, dimensions: int) -> Callable[
         positive_id, positive_score = (np.zeros((len(count), slots), np.int64) for _ in range(2))
         filled = np.arange(slots) < count[:, None]
         positive_id[filled], positive_score[filled] = (positives.flatten().field(k).to_numpy() for k in ("positive_id", "positive_score"))
-        # A range without a whole number, as for negative scores, has its ends the wrong way round.
         bottom, top = -(-least * positive_score // 100), most * positive_score // 100
+        # Ranges without a whole number, as for negative scores, are left out.
+        filled &= bottom <= top
+        lowest, highest = np.where(filled, bottom, np.inf).min(axis=1, initial=np.inf), np.where(filled, top, -np.inf).max(axis=1, initial=-np.inf)
+        under_all = np.where(filled, top, np.inf).min(axis=1, initial=np.inf)
         found = [np.zeros((5, 0), np.int64)]
         step = max(1, PAIRS // max(1, len(row_id)))
         for at in range(0, len(anchor_id) if len(row_id) else 0, step):
             some = slice(at, at + step)
             low, high = anchors.intervals(some, rows)
             differs = anchor_label[some, None] != row_label
+            # Rows that surely score below the top of every range: the best of them bound what a range can still take.
+            enough = _nth_largest(np.where(differs & (high <= under_all[some, None]), low, -np.inf), wanted)
+            anchor, row = np.nonzero(differs & (high >= np.maximum(enough, lowest[some])[:, None]) & (low <= highest[some, None]))
+            score = _exact(anchors, rows, anchor + at, row)
             for slot in range(slots):
-                under, over = bottom[some, slot, None], top[some, slot, None]
-                possible = differs & (high >= under) & (low <= over) & filled[some, slot, None] & (under <= over)
-                enough = _nth_largest(np.where(possible & (low >= under) & (high <= over), low, -np.inf), wanted)
-                anchor, row = np.nonzero(possible & (high >= enough[:, None]))
-                score = _exact(anchors, rows, anchor + at, row)
-                inside = (score >= under[anchor, 0]) & (score <= over[anchor, 0])
-                anchor, row, score = anchor[inside], row[inside], score[inside]
-                best = _best(anchor, score, row_id[row], wanted)
-                place = anchor[best] + at
-                found.append(np.stack([anchor_id[place], positive_id[place, slot], positive_score[place, slot], row_id[row[best]], score[best]]))
+                place = anchor + at
+                inside = np.flatnonzero(filled[place, slot] & (score >= bottom[place, slot]) & (score <= top[place, slot]))
+                inside = inside[_best(anchor[inside], score[inside], row_id[row[inside]], wanted)]
+                place = place[inside]
+                found.append(np.stack([anchor_id[place], positive_id[place, slot], positive_score[place, slot], row_id[row[inside]], score[inside]]))
         names = ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
         return pa.table(dict(zip(names, np.concatenate(found, axis=1), strict=True)))
 
