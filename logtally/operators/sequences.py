@@ -169,3 +169,32 @@ def with_previous_and_count(
         F.when(F.col("_first"), F.col("_carry_prev")).otherwise(F.col("_lprev")).alias(prev_name),
         (F.col("_carry_n") + F.col("_head_flag") + F.col("_lsum")).alias(count_name),
     )
+
+
+def with_earlier(
+    df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], columns: dict[str, tuple[str, str]]
+) -> DataFrame:
+    """Add aggregates of the group's rows before each row, in one chunked pass.
+
+    ``columns`` maps a new name to ``(kind, column)``: the ``sum`` or ``max`` of the
+    earlier values, or the ``last`` one that is not null. It is null where no
+    earlier row has a value.
+    """
+    combine = {
+        "sum": (F.sum, lambda here, before: F.coalesce(here + before, here, before)),
+        "max": (F.max, F.greatest),
+        "last": (lambda c: F.last(c, ignorenulls=True), F.coalesce),
+    }
+    w, _, whole = _windows(group, chunk, order)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_first", F.row_number().over(w) == 1)
+    for name, (kind, column) in columns.items():
+        aggregate = combine[kind][0](F.col(column))
+        local = local.withColumns({name: aggregate.over(earlier), f"_all_{name}": aggregate.over(whole)})
+    totals = [f"_all_{name}" for name in columns]
+    before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [combine[kind][0](F.col(f"_all_{name}")).over(before).alias(f"_carry_{name}") for name, (kind, _) in columns.items()]
+    carry = _chunk_rows(local, group, chunk, *totals).select(*group, chunk, *carried)
+    joined = local.drop("_first", *totals).join(carry, [*group, chunk], "left")
+    whole_values = {name: combine[kind][1](F.col(name), F.col(f"_carry_{name}")) for name, (kind, _) in columns.items()}
+    return joined.withColumns(whole_values).drop(*[f"_carry_{name}" for name in columns])

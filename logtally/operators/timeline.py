@@ -419,8 +419,8 @@ def trace_columns(value: str = "value") -> list[Column]:
     ]
 
 
-def stack_traces(lines: DataFrame) -> DataFrame:
-    """Attach continuation lines to the nearest earlier event line of the same file.
+def attached_continuations(lines: DataFrame) -> DataFrame:
+    """Each continuation line with the nearest earlier event line of its file: ``anchor`` (its offset) and ``level``.
 
     ``lines`` holds one row per physical line with ``file_path``, ``byte_offset``
     and the :func:`trace_columns`. Empty lines are neither events nor
@@ -437,11 +437,19 @@ def stack_traces(lines: DataFrame) -> DataFrame:
     )
     relevant = relevant.checkpoint(eager=True)  # read twice by the chunked scan
     marked = with_last_non_null(relevant, ["file_path"], "_chunk", ["byte_offset"], "ev", "a")
-    conts = marked.where(F.col("cont") & F.col("a").isNotNull()).withColumn("anchor", F.col("a.at"))
-    grouped = conts.groupBy("file_path", "anchor").agg(
+    attached = marked.where(F.col("cont") & F.col("a").isNotNull())
+    return attached.select("file_path", "byte_offset", "value", F.col("a.at").alias("anchor"), F.col("a.level").alias("level"))
+
+
+def stack_traces(lines: DataFrame) -> DataFrame:
+    """One row per event line with its continuation lines joined into ``trace``.
+
+    ``lines`` is what :func:`attached_continuations` takes.
+    """
+    grouped = attached_continuations(lines).groupBy("file_path", "anchor").agg(
         F.count(F.lit(1)).alias("frames"),
         F.array_sort(F.collect_list(F.struct("byte_offset", "value"))).alias("parts"),
-        F.first("a.level").alias("level"),
+        F.first("level").alias("level"),
     )
     return grouped.select(
         "file_path",
