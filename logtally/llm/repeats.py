@@ -125,7 +125,7 @@ def _sorted_groups(length: int):
             first, last = _spans(_repeated_windows(data, offsets, length))
             # Spans can't pass the end of a part, as its last bytes start no window.
             row = np.searchsorted(offsets, first, side="right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column("run").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(last - offsets[row])], ["run", "low", "high"])
+            yield pa.RecordBatch.from_arrays([batch.column("run").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(last - offsets[row]), batch.column("anchor").take(pa.array(row))], ["run", "low", "high", "anchor"])
 
         for batch in batches:
             for part in A.slices_by_bytes(batch, "part"):
@@ -173,26 +173,29 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, in_words: bool =
                 row = np.repeat(np.arange(len(counts)), counts)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
                 window = A.PrefixHashes(data).of_length(length)[offsets[row] + place]
-                yield pa.RecordBatch.from_arrays([parts.column("run").take(pa.array(row)), pa.array(place), pa.array(window.view(np.int64))], ["run", "low", "window"])
+                columns = [parts.column("run").take(pa.array(row)), pa.array(place), pa.array(window.view(np.int64)), parts.column("anchor").take(pa.array(row))]
+                yield pa.RecordBatch.from_arrays(columns, ["run", "low", "window", "anchor"])
 
     texts = documents.select(_row_key().alias("row"), "text")
-    found = written(texts.where(F.octet_length("text") >= least_bytes).mapInArrow(runs, f"{ROW}, start long, windows long, anchor long, run long"), "text-runs")
+    every = texts.where(F.octet_length("text") >= least_bytes).mapInArrow(runs, f"{ROW}, start long, windows long, anchor long, run long")
+    # Most anchors come once. Counting them first costs a second look at the texts, but only runs that may repeat are kept and moved.
+    repeated_anchors = written(every.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    found = written(every.join(repeated_anchors, "anchor", "left_semi").select("row", "start", "windows", "anchor", "run"), "text-runs")
     kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("first"))
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("runs"), F.sum("copies").alias("copies"))
-    kinds = written(kinds.join(anchors.where("copies > 1").select("anchor", "runs"), "anchor"), "repeated-anchors")
+    kinds = written(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("runs")), "anchor"), "repeated-anchors")
 
     wanted = kinds.where("runs > 1").groupBy("first.row").agg(F.collect_list(F.struct("anchor", "run", "runs", "first.start", "first.windows")).alias("wanted"))
     wanted = wanted.select(F.col("row").alias("of"), "wanted")
     parts = texts.join(wanted, F.col("row") == F.col("of")).select("text", "wanted").mapInArrow(cut_out, "anchor long, run long, runs long, part binary")
     parts = written(parts, "text-parts")
-    few = parts.where(F.col("runs") <= SORTED_RUNS).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups(length), "run long, low long, high long")
-    windows = parts.where(F.col("runs") > SORTED_RUNS).mapInArrow(hashed_windows, "run long, low long, window long")
-    many = windows.join(windows.groupBy("window").count().where("count > 1").select("window"), "window").select("run", "low", F.col("low").alias("high"))
+    few = parts.where(F.col("runs") <= SORTED_RUNS).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups(length), "run long, low long, high long, anchor long")
+    windows = parts.where(F.col("runs") > SORTED_RUNS).mapInArrow(hashed_windows, "run long, low long, window long, anchor long")
+    many = windows.join(windows.groupBy("window").count().where("count > 1").select("window"), "window").select("run", "low", F.col("low").alias("high"), "anchor")
 
-    whole = kinds.where("copies > 1").select("run", F.lit(0).cast("long").alias("low"), (F.col("first.windows") - 1).alias("high"))
-    single = few.unionByName(many).join(kinds.where("copies = 1").select("run"), "run", "left_semi")
+    whole = kinds.where("copies > 1").select("run", F.lit(0).cast("long").alias("low"), (F.col("first.windows") - 1).alias("high"), "anchor")
+    single = few.unionByName(many).join(kinds.where("copies = 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
     repeated = whole.unionByName(single).distinct()
-    spans = found.select("row", "start", "run").join(repeated, "run").select("row", F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")).alias("span"))
+    spans = found.select("row", "start", "anchor", "run").join(repeated, ["anchor", "run"]).select("row", F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")).alias("span"))
     return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
