@@ -69,9 +69,9 @@ def histogram_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document stands elsewhere too, in strings of 400 bytes, and the digest of the rest."""
+    """How much of every document stands elsewhere too, in strings of 400 bytes, and the text and digest of the rest."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(documents).drop("text")
+    return repeats.remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

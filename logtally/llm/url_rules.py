@@ -59,19 +59,31 @@ def listed_verdict(host: Column, path: Column, rules: list[ListedRule]) -> Colum
     return F.array_max(F.array(*fitting)) if fitting else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def mine_token_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, max_tokens: int = 12) -> DataFrame:
+def mine_token_rules(labelled: DataFrame, min_urls: int = 8, min_support: float = 0.002, min_confidence: float = 0.5) -> DataFrame:
     """Token combinations that come with bad labels: ``rule_id, tokens, confidence, support``.
 
+    Chance finds are left out: the 95 % bound of a rule's confidence must exceed
+    ``min_confidence``. If no combination passes, there are no rules. Tokens that
+    stand in the same URLs are mined as one.
+
     :param labelled: ``url`` and ``bad`` (boolean); null values are skipped.
-    :param min_support: share of the labelled URLs that hold the combination and are bad. It bounds the number of rules.
-    :param max_tokens: tokens of a URL that mining combines, most specific first; matching uses all of them.
+    :param min_urls: bad URLs that hold a rule's tokens at least.
+    :param min_support: share of the labelled URLs that this must also be. It bounds the number of rules.
     """
-    items = F.slice(F.reverse(F.array_sort(url_tokens(F.col("url")))), 1, max_tokens)
-    baskets = labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(F.when(F.col("bad"), F.concat(items, F.array(F.lit(BAD)))).otherwise(items).alias("items"))
-    rules = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    return rules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.xxhash64("antecedent").alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence", "support"
-    )
+    urls = labelled.where("url IS NOT NULL AND bad IS NOT NULL").withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n_urls = urls.count()
+    held = urls.select("row", "bad", F.explode(url_tokens(F.col("url"))).alias("token"))
+    tokens = held.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.bit_xor(F.xxhash64("row")).alias("rows"), F.count("*").alias("n"))
+    tokens = tokens.where(F.col("n_bad") >= max(min_urls, min_support * n_urls)).groupBy("rows", "n").agg(F.min("token").alias("token")).select("token")
+    items = held.join(tokens, "token").groupBy("row").agg(F.collect_list("token").alias("items"))
+    baskets = urls.join(items, "row", "left").withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    baskets = baskets.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items"))
+    least = min(1.0, max(min_support, min_urls / max(1, n_urls)))
+    rules = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets).associationRules
+    share, found, z = F.col("confidence"), F.col("support") * n_urls / F.col("confidence"), 1.96
+    bound = (share + z * z / (2 * found) - z * F.sqrt(share * (1 - share) / found + z * z / (4 * found * found))) / (1 + z * z / found)
+    rules = rules.where((F.col("consequent") == F.array(F.lit(BAD))) & (bound > min_confidence))
+    return rules.select(F.xxhash64("antecedent").alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence", "support")
 
 
 def matched_urls(urls: DataFrame, token_rules: DataFrame) -> DataFrame:
