@@ -17,26 +17,36 @@ from logtally.plans.workspace import new_job_dir
 PASSAGE_WORDS = 51
 
 
+def _narrow(docs: DataFrame) -> DataFrame:
+    """The id and text, with all other columns in one struct, where their names can't clash with those of a stage."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("_others"))
+
+
+def _wide(narrow: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`_narrow` put together."""
+    return narrow.select(*[c if c in ("doc_id", "text") else F.col(f"_others.`{c}`") for c in columns])
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return jobs.judged_documents(spark, sf_dir, quality.text_measures(docs)).where("kept").select(docs.columns)
+    return _wide(jobs.judged_documents(spark, sf_dir, quality.text_measures(_narrow(docs))).where("kept"), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return _wide(near_duplicates.without_near_duplicates(_narrow(docs)), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of over 50 words, or of 400 bytes, that stand elsewhere too; those with no word left go."""
-    cleaned = repeats.remove_repeats(docs, words=PASSAGE_WORDS).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", size.cast("long")).select(docs.columns)
+    cleaned = repeats.remove_repeats(_narrow(docs), words=PASSAGE_WORDS).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("_others.n_chars"))
+    return _wide(cleaned.withColumn("_others", F.col("_others").withField("n_chars", size.cast("long"))), docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return contamination.without_leaks(docs, jobs.table(spark, sf_dir, "benchmark"))
+    return _wide(contamination.without_leaks(_narrow(docs), jobs.table(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

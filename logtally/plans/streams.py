@@ -81,17 +81,21 @@ def stream_file_progress(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
+def raise_error_alerts(records: DataFrame, root: str) -> DataFrame:
+    """Write each alert once to ``<root>/alerts``, when its count first reaches ten; returns all alerts with their latest counts."""
+    key, table = ["file_path", "slot"], os.path.join(root, "table")
+    alerts, counts = S.OnceSink(os.path.join(root, "alerts"), key), S.LatestRowsSink(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts(batch, batch_id)
+        counts(batch, batch_id)
+
+    S.run_to_end(S.start(S.error_alert_updates(records), os.path.join(root, "checkpoint"), foreach_batch=write, output_mode="update"))
+    return S.latest_rows(records.sparkSession, table, key, "file_path string, slot long, host string, cnt long")
+
+
 def stream_error_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or new_job_dir(spark, "feed-alerts")
-    table = os.path.join(root, "table")
-    q = S.start(
-        S.error_alert_updates(_feed(spark, data_dir)),
-        os.path.join(root, "checkpoint"),
-        foreach_batch=S.LatestRowsSink(table),
-        output_mode="update",
-    )
-    S.run_to_end(q)
-    alerts = S.latest_rows(spark, table, ["file_path", "slot"], "file_path string, slot long, host string, cnt long")
+    alerts = raise_error_alerts(_feed(spark, data_dir), root or new_job_dir(spark, "feed-alerts"))
     return alerts.select("host", "file_path", "slot", bucket_label("slot", 60).alias("bucket"), "cnt")
 
 

@@ -71,6 +71,23 @@ def latest_rows(spark: SparkSession, path: str, key: Sequence[str], schema: str)
     return latest.select(*key, *[F.col("_row")[c].alias(c) for c in cols])
 
 
+class OnceSink:
+    """A foreachBatch function that writes a row for each key when it first appears, and never again.
+
+    A batch that is replayed after a stop finds the keys that it wrote before.
+    """
+
+    def __init__(self, path: str, key: Sequence[str]):
+        self.path = path
+        self.key = list(key)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if path_exists(batch.sparkSession, self.path):
+            known = batch.sparkSession.read.schema(batch.schema).parquet(self.path).select(*self.key)
+            batch = batch.join(known, self.key, "left_anti")
+        batch.write.mode("append").parquet(self.path)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

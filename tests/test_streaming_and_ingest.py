@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.reports import count_by_interval_level
 from logtally.plans import ingest as ig
+from logtally.plans import streams
 from logtally.sinks.commit_log import CommitLog
 from logtally.sources import tables
 from logtally.streaming import feed as S
@@ -132,3 +133,18 @@ def test_unreadable_commit_log_raises(spark, scratch):
         file.write("made-up damage: no Parquet data")
     with pytest.raises(Exception):
         log.commits().collect()
+
+
+def test_each_alert_is_raised_once(spark, scratch):
+    # Made-up error lines whose last word matches the default pattern: 6, then 6, 3 and 3 more of one minute.
+    source, root = os.path.join(scratch, "feed"), os.path.join(scratch, "alerts")
+    offset = 0
+    for size in (6, 6, 3, 3):
+        rows = [(0, offset + i, None, "h", "a.log", 10 * (offset + i), f"10:00:{i:02d}.000 [t] ERROR - {'af1' * 5}") for i in range(size)]
+        offset += size
+        feed = spark.createDataFrame(rows, tables.LINE_FEED_SCHEMA)
+        feed.coalesce(1).write.mode("append").parquet(source)
+        records = S.distinct_records(spark.readStream.schema(tables.LINE_FEED_SCHEMA).parquet(source))
+        final = streams.raise_error_alerts(records, root).collect()
+    assert [r["cnt"] for r in final] == [18]
+    assert [r["cnt"] for r in spark.read.parquet(os.path.join(root, "alerts")).collect()] == [12]
