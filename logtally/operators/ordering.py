@@ -35,3 +35,14 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
     positioned = ordered.join(F.broadcast(starts), part == F.col("_part"))
     pos = (F.col("_start") + local + F.lit(1)).cast("long").alias(name)
     return positioned.select(pos, *[F.col(c) for c in df.columns])
+
+
+def lower_medians(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """The lower median of ``value`` in each group (its ceil(n/2)-th smallest), exact for groups of any size.
+
+    The rows are sorted as a whole, so a group that holds most of them still
+    spreads over many tasks; its middle row is then picked by position.
+    """
+    ranked = with_position(df.select(*group, value), [*group, value], "_pos")
+    middle = ranked.groupBy(*group).agg((F.min("_pos") + F.ceil(F.count("*") / 2) - 1).alias("_pos"))
+    return middle.join(ranked.select("_pos", F.col(value).alias(name)), "_pos").drop("_pos")
