@@ -31,11 +31,12 @@ SERVICE_ERROR_LEAD_TIMES_SQL = f"""WITH {_STAMPS},
 e AS (SELECT h.service, s.event_ms // 60000 AS minute, count(*) AS n
       FROM stamps s JOIN log_hosts h ON s.host = h.host WHERE s.event_ms IS NOT NULL AND {IS_ERROR} GROUP BY ALL),
 span AS (SELECT min(minute) AS low, max(minute) AS high FROM e),
-grid AS (SELECT service, minute, coalesce(n, 0) AS n
+grid AS MATERIALIZED (SELECT service, minute, coalesce(n, 0) AS n
          FROM (SELECT DISTINCT service FROM e) CROSS JOIN (SELECT unnest(range(low, high + 1)) AS minute FROM span) LEFT JOIN e USING (service, minute)),
 pairs AS (SELECT a.service, b.service AS later_service, CAST(lag_minutes AS INTEGER) AS lag_minutes
           FROM (SELECT DISTINCT service FROM e) a, (SELECT DISTINCT service FROM e) b, range(31) t(lag_minutes) WHERE a.service <> b.service),
-c AS (SELECT x.service, y.service AS later_service, CAST(y.minute - x.minute AS INTEGER) AS lag_minutes,
+lagged AS MATERIALIZED (SELECT service, n, unnest(range(31)) AS k, minute + unnest(range(31)) AS minute FROM grid),
+c AS (SELECT x.service, y.service AS later_service, CAST(x.k AS INTEGER) AS lag_minutes,
              CASE WHEN min(x.n) < max(x.n) AND min(y.n) < max(y.n) THEN corr(x.n, y.n) END AS correlation
-      FROM range(31) t(k) JOIN grid x ON true JOIN grid y ON y.minute = x.minute + k AND y.service <> x.service GROUP BY ALL)
+      FROM lagged x JOIN grid y ON y.minute = x.minute AND y.service <> x.service GROUP BY ALL)
 SELECT pairs.*, c.correlation FROM pairs LEFT JOIN c USING (service, later_service, lag_minutes)"""
