@@ -18,11 +18,12 @@ from logtally.plans.workspace import new_job_dir
 from logtally.sources import tables
 from logtally.streaming import feed as S
 
-FEED_GLOB = "line_feed.parquet"
+#: The feed is one file or a folder of files. A stream takes a path to a single file only as a pattern.
+FEED_PATTERN = "{line_feed.parquet}"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.distinct_records(S.read_feed(spark, data_dir, FEED_GLOB))
+    return S.distinct_records(S.read_feed(spark, os.path.join(data_dir, FEED_PATTERN)))
 
 
 def stream_parsed_line_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -104,6 +105,6 @@ def stream_late_record_audit(spark: SparkSession, data_dir: str, root: str | Non
     table = os.path.join(root, "table")
     files = tables.read_table(spark, data_dir, "log_files")
     hosts = tables.read_table(spark, data_dir, "log_hosts")
-    q = S.start(S.late_records(_feed(spark, data_dir), files, hosts), os.path.join(root, "checkpoint"), sink_path=table)
-    S.run_to_end(q)
-    return spark.read.parquet(table)
+    late = S.late_records(_feed(spark, data_dir), files, hosts)
+    S.run_to_end(S.start(late, os.path.join(root, "checkpoint"), sink_path=table))
+    return spark.read.schema(late.schema).parquet(table)

@@ -28,16 +28,12 @@ from logtally.sources.tables import LINE_FEED_SCHEMA
 FEED_KEY = ("feed_partition", "feed_offset")
 
 
-def read_feed(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The line feed under ``folder`` as a stream with its declared schema."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The line feed in ``path``, a folder or a glob pattern of files and folders, as a stream with its declared schema."""
     reader = spark.readStream.schema(LINE_FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:

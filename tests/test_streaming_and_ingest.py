@@ -148,3 +148,13 @@ def test_each_alert_is_raised_once(spark, scratch):
         final = streams.raise_error_alerts(records, root).collect()
     assert [r["cnt"] for r in final] == [18]
     assert [r["cnt"] for r in spark.read.parquet(os.path.join(root, "alerts")).collect()] == [12]
+
+
+def test_streams_read_a_feed_of_many_files(spark, mid_dir, scratch):
+    for name in ("log_files", "log_hosts"):
+        tables.read_table(spark, mid_dir, name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    tables.read_table(spark, mid_dir, "line_feed").repartition(3).write.parquet(os.path.join(scratch, "line_feed.parquet"))
+    for query in (streams.stream_parsed_line_ingest, streams.stream_late_record_audit, streams.stream_interval_level_counts):
+        one, many = query(spark, mid_dir), query(spark, scratch)
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).isEmpty()
