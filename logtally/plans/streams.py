@@ -29,9 +29,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parsed_line_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_job_dir(spark, "feed-ingest")
     table = os.path.join(root, "table")
-    q = S.start(S.parsed_line_rows(_feed(spark, data_dir)), os.path.join(root, "checkpoint"), sink_path=table)
-    S.run_to_end(q)
-    return spark.read.parquet(table)
+    lines = S.parsed_line_rows(_feed(spark, data_dir))
+    S.run_to_end(S.start(lines, os.path.join(root, "checkpoint"), sink_path=table))
+    return spark.read.schema(lines.schema).parquet(table)
 
 
 def _counts(spark: SparkSession, data_dir: str, root: str | None, level: str | None) -> DataFrame:

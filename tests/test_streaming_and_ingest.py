@@ -158,3 +158,10 @@ def test_streams_read_a_feed_of_many_files(spark, mid_dir, scratch):
         one, many = query(spark, mid_dir), query(spark, scratch)
         assert one.count() == many.count() > 0
         assert one.exceptAll(many).isEmpty()
+
+
+def test_streams_of_an_empty_feed_have_no_rows(spark, mid_dir, scratch):
+    for name in ("log_files", "log_hosts", "line_feed"):
+        tables.read_table(spark, mid_dir, name).where("false").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for query in (streams.stream_parsed_line_ingest, streams.stream_late_record_audit):
+        assert query(spark, scratch).count() == 0
