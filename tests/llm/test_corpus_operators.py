@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logtally.llm import contamination, near_duplicates, packing, quality, repeats, tokens, toxicity, transcripts, url_rules, warc
+from logtally.llm import components, contamination, near_duplicates, packing, quality, repeats, storage, tokens, toxicity, transcripts, url_rules, warc
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kapok larch maple nutmeg oak pine".split()
 
@@ -254,3 +254,16 @@ def test_empty_tables(spark, documents):
     assert repeats.remove_repeats(none).count() == 0
     assert packing.pack_documents(none, os.path.join(folder, "byte_bpe_50k.json")).count() == 0
     assert quality.judge_quality(quality.text_measures(none), none.select("doc_id")).count() == 0
+
+
+def test_components_of_chains_and_dense_groups(spark, monkeypatch):
+    dense = [(a, b) for a in range(100, 130) for b in range(100, a)]
+    chain = [(i, i + 1) for i in range(40)]
+    read = []
+    monkeypatch.setattr(components, "written", lambda table, name: read.append((name, storage.written(table, name))) or read[-1][1])
+    names = components.connected_components(spark.createDataFrame(chain + dense + [(201, 200)], "a long, b long"))
+    expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
+    assert {r["node"]: r["component"] for r in names.collect()} == expected
+    # The links of a dense group are gone after the first step.
+    left = [table for name, table in read if name == "links"][1]
+    assert left.where("a >= 100").isEmpty()
