@@ -19,7 +19,6 @@ from logtally.functions.columns import (
     check_interval,
     has_tokens,
     level_equals_ignore_case,
-    time_parses,
     utf16_length,
 )
 from logtally.functions.columns import bucket_label as bucket_label_column
@@ -282,31 +281,33 @@ def valid_settings(settings: DataFrame) -> list[SavedSetting]:
 def saved_setting_counts(logs: DataFrame, plans: list[SavedSetting], key=KEY) -> DataFrame:
     """Counted lines of every saved setting, in one pass over ``logs``.
 
-    Each line carries the ids of the settings that count it (one literal pattern
-    test per setting); lines are de-duplicated once on their key, then exploded
-    and aggregated per (setting_id, slot, level) with the line count and the
-    longest message. ``slot`` is null for settings that do not read the time.
+    Each line carries the numbers of the patterns that its message matches; every
+    different pattern is tested once a line. Lines are de-duplicated once on their
+    key, then exploded by the settings that count them and aggregated per
+    (setting_id, slot, level) with the line count and the longest message. ``slot``
+    is null for settings that do not read the time.
     """
     spark = logs.sparkSession
-    has3 = has_tokens("value", 3)
-    parses = time_parses("time_text")
+    patterns = list(dict.fromkeys(p.pattern for p in plans))
+    hits = F.filter(F.array(*[F.when(matches(x), F.lit(i)) for i, x in enumerate(patterns)]), lambda x: x.isNotNull())
+    # Spark would test all patterns again to filter lines before an inner explode or a condition on the hits.
+    lines = logs.where(has_tokens("value", 3)).select("*", F.explode_outer(F.filter(F.array(hits), lambda x: F.size(x) > 0)).alias("_hits"))
+    lines = with_time_of_day(lines.where(F.col("_hits").isNotNull())).withColumn("message_length", utf16_length("message"))
+    per_line = one_per_line(lines, key, ["level", "time_ms", "message_length", "_hits"])
     tests = []
     for p in plans:
-        cond = matches(p.pattern) & has3
+        cond = F.array_contains("_hits", patterns.index(p.pattern))
         if p.timed:
-            cond = cond & parses
+            cond = cond & F.col("time_ms").isNotNull()
         if p.report == "busiest_intervals":
             cond = cond & level_equals_ignore_case("level", p.level)
         tests.append(F.when(cond, F.lit(p.setting_id)))
     ids = F.filter(F.array(*tests), lambda x: x.isNotNull())
-    lines = logs.withColumn("_ids", ids).where(F.size("_ids") > 0)
-    lines = with_time_of_day(lines).withColumn("message_length", utf16_length("message"))
-    per_line = one_per_line(lines, key, ["level", "time_ms", "message_length", "_ids"])
     meta = spark.createDataFrame(
         [(p.setting_id, p.interval_seconds, p.utc_offset_seconds) for p in plans],
         "setting_id int, n long, off long",
     )
-    exploded = per_line.select("level", "time_ms", "message_length", F.explode("_ids").alias("setting_id"))
+    exploded = per_line.select("level", "time_ms", "message_length", F.explode(ids).alias("setting_id"))
     joined = exploded.join(meta, "setting_id")
     shifted = F.col("time_ms") - F.col("off") * 1000
     width = F.col("n") * 1000
