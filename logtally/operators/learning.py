@@ -139,7 +139,8 @@ def message_templates(lines: DataFrame, min_share: float = 0.0002, min_lines: in
         lambda word, place: F.when((place < 2) | F.array_contains(F.col("constant")[place], word), word).otherwise("<*>"),
     )
     head = F.array_join(F.slice(masked, 1, 2), " ")
-    found = lines.join(constant, "kind", "left").select(
+    # Common words are few, however many lines there are; lines stay where they are, as one kind can have most of them.
+    found = lines.join(F.broadcast(constant), "kind", "left").select(
         F.array_join(masked, " ").alias("template"), head.alias("head"), "level", "host", F.array_join("words", " ").alias("example")
     )
     found = found.groupBy("template", "head", "level", "host").agg(F.count(F.lit(1)).alias("lines"), F.min("example").alias("example"))

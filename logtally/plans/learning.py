@@ -15,6 +15,8 @@ from logtally.sources import tables
 from logtally.sources.tables import LINE_KEY
 
 KEY = list(LINE_KEY)
+#: Lines whose templates one task looks for, so that more lines make more tasks, not larger ones.
+TASK_LINES = 100_000
 
 
 def minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,8 @@ def incident_minute_classifier(spark: SparkSession, data_dir: str, held_out_file
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Templates of all parsed lines, each with its lines, levels, hosts and an example from the level on."""
     lines = parsed_deliveries(spark, data_dir).where(F.col("value").isNotNull() & (F.col("n_tokens") >= 3))
+    tasks = 1 + tables.log_lines(spark, data_dir).count() // TASK_LINES
+    lines = lines.select(*KEY, "host", "level", "value", "n_tokens").repartition(tasks, *KEY)
     return L.message_templates(one_per_line(lines.withColumn("words", L.line_words()), KEY, ["words", "level", "host"]))
 
 
