@@ -81,7 +81,7 @@ def test_masked_lines_can_be_put_back(spark):
 def test_words_are_found_in_the_written_index(spark, scratch):
     rows = [("a", 0, "Pool.timeout pool"), ("a", 9, "é1 POOL"), ("b", 0, "pools"), ("b", 7, " - "), ("b", 9, None), ("a", 0, "Pool.timeout pool")]
     path = os.path.join(scratch, "index")
-    word_index.write_index(word_index.word_index(spark.createDataFrame(rows, LINE)), path, shards=4)
+    word_index.write_index(word_index.word_index(spark.createDataFrame(rows, LINE), shards=4), path)
 
     def search(word: str) -> list[tuple]:
         return sorted(map(tuple, word_index.lines_with_word(spark, path, word, shards=4).collect()))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from logtally.operators import word_index
+from logtally.plans import learning
 from logtally.plans import reports as rp
+from logtally.plans.inputs import parsed_deliveries
+from logtally.sources.tables import log_lines
 
 
 def _plan(df) -> str:
@@ -48,3 +52,24 @@ def test_per_file_sequences_stay_in_the_jvm(spark, small_dir):
         assert "Window" in text
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert python_node not in text
+
+
+def test_saved_reports_test_each_pattern_once(spark, small_dir):
+    plans = [rp.SavedSetting(i, "interval_level", "made-up-pattern", 5, 0, "ERROR", 1) for i in (1, 2, 3)]
+    counts = rp.saved_setting_counts(parsed_deliveries(spark, small_dir), plans)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("made-up-pattern") == 1
+
+
+def test_templates_are_found_in_more_tasks_for_more_lines(spark, small_dir, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(learning.L, "message_templates", lambda lines: tasks.append(lines.rdd.getNumPartitions()))
+    for size in (10**9, 100):
+        monkeypatch.setattr(learning, "TASK_LINES", size)
+        learning.log_template_mining(spark, small_dir)
+    assert tasks == [1, 1 + log_lines(spark, small_dir).count() // 100]
+
+
+def test_word_index_moves_words_once(spark, small_dir):
+    index = word_index.word_index(log_lines(spark, small_dir))
+    assert _formatted(index).count("Arguments: hashpartitioning") == 1
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
