@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import hashlib
 import os
 import random
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logtally.llm import components, contamination, near_duplicates, packing, quality, repeats, storage, tokens, toxicity, transcripts, url_rules, warc
+from logtally.plans import workspace
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kapok larch maple nutmeg oak pine".split()
 
@@ -202,6 +204,16 @@ def test_quality_tells_senseless_order_and_unknown_beginnings(spark):
     assert all(r["kept"] == (r["doc_id"] < 200) for r in judged)
 
 
+def test_quality_stores_no_copy_of_the_documents_and_splits_them_once(spark, documents):
+    stored = lambda: set(glob.glob(f"{workspace.shared_dir(spark)}/logtally/*"))
+    before = stored()
+    kept = quality.judge_quality(quality.text_measures(documents), documents.select("doc_id")).where("kept")
+    assert 0 < kept.count() < documents.count()
+    assert stored() == before
+    scoring = kept.select("doc_id", "text")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum(line.count(r"split(coalesce(text") for line in scoring if not line.lstrip().startswith(":")) == 1
+
+
 def test_benchmark_leaks(spark, documents):
     items = [(1, text_of(9, 30) + ". " + text_of(10, 8) + "."), (2, text_of(11, 40)), (3, None), (4, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
