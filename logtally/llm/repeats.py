@@ -30,6 +30,8 @@ from logtally.llm import text_arrays as A
 from logtally.llm.storage import written
 
 LENGTH = 400
+#: Words of the shortest passage that may stand only once.
+PASSAGE_WORDS = 51
 ANCHOR_BYTES = 64
 #: Different runs of one anchor that one task sorts; those of commoner anchors are dealt out by the windows' hashes.
 SORTED_RUNS = 20_000
@@ -52,26 +54,29 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), pa.py_buffer(A.word_hashes(data, starts, ends))])
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, first window, number of windows, anchor hash and content hash of each run."""
-    windows = np.maximum(np.diff(offsets) - length + 1, 0)
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int, every: int = 1) -> tuple[np.ndarray, ...]:
+    """Text, first window, number of windows, anchor hash and content hash of each run.
+
+    With ``every``, only windows and anchors that start at a multiple of it are looked at; those between count as part of the run.
+    """
+    windows = np.maximum((np.diff(offsets) - length) // every + 1, 0)
     if not windows.sum():
         return (np.zeros(0, np.int64),) * 5
     hashes = A.PrefixHashes(data)
-    grams = hashes.of_length(ANCHOR_BYTES)
+    grams = hashes.of_length(ANCHOR_BYTES, every)
     # The smallest hash wins, of equal ones the leftmost.
     smallest = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
-    width, reach = 1, length - ANCHOR_BYTES + 1
+    width, reach = 1, (length - ANCHOR_BYTES) // every + 1
     while width < reach:
         step = min(width, reach - width)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         width += step
     text = np.repeat(np.arange(len(windows)), windows)
-    start = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows)
+    start = np.arange(len(text)) + np.repeat(offsets[:-1] // every - np.cumsum(windows) + windows, windows)
     anchor = (smallest[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(anchor, prepend=-1) != 0))
-    count = np.diff(first, append=len(text))
-    start, text = start[first], text[first]
+    count = (np.diff(first, append=len(text)) - 1) * every + 1
+    start, text = start[first] * every, text[first]
     return text, start - offsets[text], count, grams[anchor[first]], hashes.of(start, start + count + length - 1)
 
 
@@ -153,7 +158,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, in_words: bool =
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.slices_by_bytes(batch, "text"):
-                text, start, count, anchor, run = _runs(*A.text_bytes(coded(part.column("text"))), length)
+                text, start, count, anchor, run = _runs(*A.text_bytes(coded(part.column("text"))), length, WORD_BYTES if in_words else 1)
                 columns = [part.column("row").take(pa.array(text)), pa.array(start), pa.array(count), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "start", "windows", "anchor", "run"])
 
@@ -210,6 +215,10 @@ def _kept_parts(text: bytes, cuts: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[end:]]), removed
 
 
+def _text_of(text: bytes | None, kept: bytes, removed: int) -> str | None:
+    return None if text is None else text.decode() if not removed else kept.decode("utf-8", "ignore")
+
+
 def _word_cuts(texts: pa.Array, spans: list[list[dict] | None], words: int) -> list[list[tuple[int, int]]]:
     """The bytes of each text that its repeated runs of words take."""
     if not any(spans):
@@ -224,7 +233,7 @@ def _word_cuts(texts: pa.Array, spans: list[list[dict] | None], words: int) -> l
     return cuts
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None = None, words_column: str | None = None) -> DataFrame:
     """``documents`` without the bytes that lie in a string of ``length`` bytes that also starts elsewhere.
 
     Adds ``n_bytes`` (before), ``n_removed``, ``n_spans`` (pieces removed) and
@@ -234,23 +243,27 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None
     Null texts count as empty and stay null.
 
     With ``words``, runs of that many words that also start elsewhere go too, however short they are in bytes.
+    With ``words_column``, they only go from a second text, which that column adds; ``text`` and the measures keep them.
     """
     fields = [f for f in documents.schema.fields]
-    added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", *([words_column] if words_column else [])]
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.slices_by_bytes(batch, "text"):
                 texts = part.column("text").cast(pa.binary()).to_pylist()
                 cuts = [[(x["low"], x["high"] + length) for x in s or ()] for s in part.column("_spans").to_pylist()]
+                all_cuts = cuts
                 if words:
-                    cuts = [a + b for a, b in zip(cuts, _word_cuts(part.column("text"), part.column("_word_spans").to_pylist(), words), strict=True)]
-                results = [_kept_parts(t or b"", c) for t, c in zip(texts, cuts, strict=True)]
-                new = [None if t is None else t.decode() if not n else k.decode("utf-8", "ignore") for t, (k, n) in zip(texts, results, strict=True)]
+                    all_cuts = [a + b for a, b in zip(cuts, _word_cuts(part.column("text"), part.column("_word_spans").to_pylist(), words), strict=True)]
+                results = [_kept_parts(t or b"", c) for t, c in zip(texts, cuts if words_column else all_cuts, strict=True)]
+                new = [_text_of(t, *r) for t, r in zip(texts, results, strict=True)]
                 sizes = np.array([len(t or b"") for t in texts], np.int64)
                 left = np.array([len(k) for k, _ in results], np.int64)
                 columns = [pa.array(new, pa.string()) if f.name == "text" else part.column(f.name) for f in fields]
                 measures = [pa.array(sizes), pa.array(sizes - left), pa.array([n for _, n in results], pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k, _ in results])]
+                if words_column:
+                    measures.append(pa.array([_text_of(t, *_kept_parts(t or b"", c)) for t, c in zip(texts, all_cuts, strict=True)], pa.string()))
                 yield pa.RecordBatch.from_arrays([*columns, *measures], [*[f.name for f in fields], *added])
 
     spans = repeated_spans(documents, length).select(F.col("row").alias("_of"), F.col("spans").alias("_spans"))
@@ -258,5 +271,5 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, words: int | None
         word_spans = repeated_spans(documents, words, in_words=True).select(F.col("row").alias("_of"), F.col("spans").alias("_word_spans"))
         spans = spans.join(word_spans, "_of", "full")
     joined = documents.withColumn("_row", _row_key()).join(spans, F.col("_row") == F.col("_of"), "left").drop("_row", "_of")
-    schema = T.StructType([*fields, *[T.StructField(n, T.LongType()) for n in added[:3]], T.StructField(added[3], T.StringType())])
+    schema = T.StructType([*fields, *[T.StructField(n, T.LongType()) for n in added[:3]], *[T.StructField(n, T.StringType()) for n in added[3:]]])
     return joined.mapInArrow(cleaned, schema)

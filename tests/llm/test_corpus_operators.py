@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logtally.llm import components, contamination, near_duplicates, packing, quality, repeats, storage, tokens, toxicity, transcripts, url_rules, warc
+from logtally.llm import components, contamination, jobs, near_duplicates, packing, quality, repeats, storage, tokens, toxicity, transcripts, url_rules, warc
 from logtally.plans import workspace
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kapok larch maple nutmeg oak pine".split()
@@ -92,6 +92,20 @@ def test_pipeline_removes_repeated_passages_of_over_50_words(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_repeated_passages_below_400_bytes_leave_the_passage_free_text_only(spark, tmp_path):
+    # Made-up passages of short words, far below 400 bytes; the one of 50 words may stay.
+    passage, allowed = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    copied = text_of(22, 80)
+    texts = [f"{text_of(20, 60)} {passage} end {allowed} one", f"{text_of(21, 60)}\n{passage}\n{allowed} two", f"x {copied} y", f"z {copied} w", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert [words_of(got[i]["text_without_passages"]) for i in range(4)] == [words_of(f"{text_of(20, 60)} end {allowed} one"), words_of(f"{text_of(21, 60)} {allowed} two"), ["xy"], ["zw"]]
+    assert [got[i]["text"] for i in (0, 1)] == texts[:2] and got[4]["text_without_passages"] is None
+    assert [(got[i]["n_removed"], got[i]["n_spans"]) for i in range(5)] == [(0, 0)] * 2 + [(len(copied) + 2, 1)] * 2 + [(0, 0)]
+    for r in got.values():
+        assert r["kept_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
+
+
 def test_tokens_and_packing_match_whole_text_encoding(documents, texts):
     from tokenizers import Tokenizer
 
