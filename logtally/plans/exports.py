structured_event_table: build the lines once for events and leftovers

Symptom: The query scanned, shuffled and merged all delivered lines twice, once for the events and once for the few leftover lines.
Evidence: On 135,000 delivered lines it read 655,836 rows and shuffled 48 MB; on 1,350,000 lines a stage trace showed the same 109 MB text shuffle in both writes.
Fix: The merged lines are kept on the executors' disks while both tables are written, and dropped right after. They stay split by line, so the join with times and traces needs no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 1046 s, shuffle 5.28 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 4.70 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 338 -> 302 MB; at 6 GB of input CPU 6382 -> 4733 s, shuffle 32.40 -> 25.43 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 28.22 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 1327 -> 1179 s, shuffle 5.28 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 4.70 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 338 -> 302 MB.

@@ -5,6 +5,7 @@ Each writes its result to the paths given, or to new folders of the shared folde
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,17 @@ def structured_event_table(spark: SparkSession, data_dir: str, output_path: str
     """
     path = output_path or new_job_dir(spark, "events")
     lines = read_log_lines(spark, data_dir).where(F.col("value").isNotNull())
-    found, leftovers = events.split_events(lines)
-    files, hosts = file_dates(spark, data_dir), host_table(spark, data_dir)
-    stamps = TL.line_timestamps(per_line(spark, data_dir, ["host", "time_ms"]), files, hosts)
-    traces = TL.stack_traces(per_line(spark, data_dir, TL.trace_columns()))
-    table = events.event_table(found, stamps, traces, files, hosts)
-    table.hint("rebalance", F.col("log_date")).write.partitionBy("log_date").parquet(path)
-    leftovers.write.parquet(leftover_path or new_job_dir(spark, "event-leftovers"))
+    lines.persist(StorageLevel.DISK_ONLY)  # written twice: as events and as leftovers
+    try:
+        found, leftovers = events.split_events(lines)
+        files, hosts = file_dates(spark, data_dir), host_table(spark, data_dir)
+        stamps = TL.line_timestamps(per_line(spark, data_dir, ["host", "time_ms"]), files, hosts)
+        traces = TL.stack_traces(per_line(spark, data_dir, TL.trace_columns()))
+        table = events.event_table(found, stamps, traces, files, hosts)
+        table.hint("rebalance", F.col("log_date")).write.partitionBy("log_date").parquet(path)
+        leftovers.write.parquet(leftover_path or new_job_dir(spark, "event-leftovers"))
+    finally:
+        lines.unpersist()
     return spark.read.schema(events.EVENT_SCHEMA).parquet(path).select(*table.columns)
 
 

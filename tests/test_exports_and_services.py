@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import gzip
 import hashlib
@@ -12,10 +13,12 @@ from urllib.parse import unquote
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.operators import masking, restore, services, word_index
 from logtally.plans import exports, exports_sql, services_sql
 from logtally.plans import services as service_plans
+from logtally.sources import tables
 from tests.helpers import assert_same, duck
 
 CASES = {
@@ -40,6 +43,55 @@ def test_query_matches_sql(spark, data_root, name, folder):
     assert_same(query(spark, data_dir), duck(data_dir), statement)
 
 
+def _counted(frame, column, seen):
+    """``frame``, adding 1 to ``seen`` each time a row of it is computed."""
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    return frame.withColumn(column, F.udf(count, "string").asNondeterministic()(column))
+
+
+def test_events_and_leftovers_come_from_one_pass(spark, scratch, monkeypatch):
+    # Made-up lines: copies, lost texts, missing offsets and paths, a file and a host that no table lists.
+    lines = [
+        (1, "h1", "f", 0, "10:00:00.000 [main] INFO a.B hello  "),
+        (2, "h1", "f", 0, None),
+        (2, "h1", "f", 0, "10:00:00.000 [main] INFO a.B hello  "),
+        (3, "h1", "f", 40, "\tat x"),
+        (4, "h1", "f", 60, "no event"),
+        (5, "h1", "f", 70, "  "),
+        (6, "h1", "f", 80, None),
+        (7, "h1", "f", None, "10:00:01.000 [main] WARN - no offset"),
+        (8, "h1", None, 5, "10:00:02.000 [main] WARN - no path"),
+        (9, "h9", "g", 0, "10:00:03.000 [pool 1] ERROR - unlisted"),
+    ]
+    at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = {
+        "log_lines": [(*line, at) for line in lines],
+        "log_files": [("f", "h1", at.date(), "plain", at)],
+        "log_hosts": [("h1", "web", "z", 3600, at, None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, tables.SCHEMAS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(exports, "read_log_lines", lambda *a: _counted(tables.read_log_lines(*a), "value", seen))
+    leftovers = os.path.join(scratch, "leftovers")
+    got = exports.structured_event_table(spark, scratch, os.path.join(scratch, "events"), leftovers)
+    hour_before = dt.datetime(2026, 10, 1, 9)
+    columns = ("file_path", "byte_offset", "service", "log_date", F.col("event_ts").cast("timestamp_ntz"), "thread", "level", "logger", "message", "trace")
+    assert {tuple(r) for r in got.select(*columns).collect()} == {
+        ("f", 0, "web", at.date(), hour_before, "main", "INFO", "a.B", "hello", "\tat x"),
+        ("f", None, "web", at.date(), None, "main", "WARN", None, "no offset", None),
+        (None, 5, "web", None, None, "main", "WARN", None, "no path", None),
+        ("g", 0, None, None, None, "pool 1", "ERROR", None, "unlisted", None),
+    }
+    assert got.count() == 4
+    assert [tuple(r) for r in spark.read.parquet(leftovers).collect()] == [("f", 60, "h1", "no event")]
+    assert seen.value == len({line[2:4] for line in lines})
+
+
 def test_restored_files_equal_the_originals(spark, scratch):
     # Made-up files: line feeds, carriage returns, no text at all in a line, and one with a line that was lost.
     files = {"logs/a.log": "\ufefffirst\n\nthird é\n", "logs/b.log.gz": "one\r\ntwo\r\n", "c.log": "alone\n"}
