log_file_restore: put the texts together once for files and hashes

Symptom: The query merged, shuffled and sorted the texts of all lines three times: for the plain files, for the compressed files and for the hashes. Each time it also worked out anew which files can be restored.
Evidence: On 135,000 delivered lines and their feed it read 918,030 rows, shuffled 57 MB and took 1,317 CPU seconds a GB. A third of the texts' shuffles only matched them with the short list of restorable files.
Fix: The sorted texts are kept on the executors' disks while they are written and hashed, and dropped right after. The list of files is written once, so its size is known and Spark can broadcast it while it is small; a long list is joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1006 -> 752 s, shuffle 6.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.00 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 4004 -> 2955 s, shuffle 41.62 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 19.43 -> 17.95 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 902 -> 916 s, shuffle 6.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.00 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -41,10 +41,18 @@ def structured_event_table(spark: SparkSession, data_dir: str, output_path: str
 def log_file_restore(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every log file that its delivered lines cover without a gap, rebuilt byte for byte."""
     batch, feed = log_lines(spark, data_dir), read_table(spark, data_dir, "line_feed")
-    states, ends = restore.file_states(batch, feed)
+    found, ends = restore.file_states(batch, feed)
+    states_path = new_job_dir(spark, "file-states")
+    found.write.parquet(states_path)  # one row a file, read three times; its known size lets small ones be broadcast
+    states = spark.read.schema(found.schema).parquet(states_path)
     lines = restore.restored_lines(batch, feed, states, ends)
-    restore.write_files(lines, output_path or new_job_dir(spark, "restored-files"))
-    return states.join(restore.file_hashes(lines), "file_path", "left").select("file_path", "lines", "restored", "n_bytes", "sha256")
+    lines.persist(StorageLevel.DISK_ONLY)  # read by both writes and for the hashes
+    try:
+        restore.write_files(lines, output_path or new_job_dir(spark, "restored-files"))
+        hashes = restore.file_hashes(lines).checkpoint(eager=True)  # one row a file
+    finally:
+        lines.unpersist()
+    return states.join(hashes, "file_path", "left").select("file_path", "lines", "restored", "n_bytes", "sha256")
 
 
 def masked_log_export(

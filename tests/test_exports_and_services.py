@@ -53,6 +53,19 @@ def _counted(frame, column, seen):
     return frame.withColumn(column, F.udf(count, "string").asNondeterministic()(column))
 
 
+def _write(spark, folder, name, rows):
+    spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def _written_files(folder):
+    found = {}
+    for part in glob.glob(os.path.join(folder, "file_path=*", "part-*")):
+        path = unquote(os.path.basename(os.path.dirname(part)).removeprefix("file_path="))
+        with (gzip.open if path.endswith(".gz") else open)(part, "rb") as f:
+            found[path] = found.get(path, b"") + f.read()
+    return found
+
+
 def test_events_and_leftovers_come_from_one_pass(spark, scratch, monkeypatch):
     # Made-up lines: copies, lost texts, missing offsets and paths, a file and a host that no table lists.
     lines = [
@@ -68,13 +81,9 @@ def test_events_and_leftovers_come_from_one_pass(spark, scratch, monkeypatch):
         (9, "h9", "g", 0, "10:00:03.000 [pool 1] ERROR - unlisted"),
     ]
     at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
-    rows = {
-        "log_lines": [(*line, at) for line in lines],
-        "log_files": [("f", "h1", at.date(), "plain", at)],
-        "log_hosts": [("h1", "web", "z", 3600, at, None)],
-    }
-    for name, values in rows.items():
-        spark.createDataFrame(values, tables.SCHEMAS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    _write(spark, scratch, "log_lines", [(*line, at) for line in lines])
+    _write(spark, scratch, "log_files", [("f", "h1", at.date(), "plain", at)])
+    _write(spark, scratch, "log_hosts", [("h1", "web", "z", 3600, at, None)])
     seen = spark.sparkContext.accumulator(0)
     monkeypatch.setattr(exports, "read_log_lines", lambda *a: _counted(tables.read_log_lines(*a), "value", seen))
     leftovers = os.path.join(scratch, "leftovers")
@@ -111,12 +120,34 @@ def test_restored_files_equal_the_originals(spark, scratch):
     }
     out = os.path.join(scratch, "files")
     restore.write_files(lines, out)
-    found = {}
-    for part in glob.glob(os.path.join(out, "file_path=*", "part-*")):
-        path = unquote(os.path.basename(os.path.dirname(part)).removeprefix("file_path="))
-        with (gzip.open if path.endswith(".gz") else open)(part, "rb") as f:
-            found[path] = found.get(path, b"") + f.read()
-    assert found == {path: text.encode() for path, text in files.items()}
+    assert _written_files(out) == {path: text.encode() for path, text in files.items()}
+
+
+def test_files_are_rebuilt_from_two_passes(spark, scratch, monkeypatch):
+    # Made-up files: two whole ones, one with a lost text, one with a gap, and lines without a path or an offset.
+    text = {"a.log": "".join(f"line {n}\n" for n in range(500)), "b.log.gz": "".join(f"{n}\r\n" for n in range(300, 0, -1))}
+    lines = [("lost.log", 0, "x"), ("lost.log", 2, None), ("gap.log", 0, "x"), ("gap.log", 9, "y"), (None, 3, "x"), ("none.log", None, "x")]
+    for path, content in text.items():
+        starts = [0, *(m.end() for m in re.finditer("\n", content))]
+        lines += [(path, at, line.strip()) for at, line in zip(starts, content.splitlines())]
+    at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    # Each line comes twice, every third one without its text in the batch; the feed has that.
+    batch = [(n, "h", path, offset, value if n % 3 else None, at) for n, (path, offset, value) in enumerate(lines)] * 2
+    _write(spark, scratch, "log_lines", batch)
+    _write(spark, scratch, "line_feed", [(0, n, at, "h", *line) for n, line in enumerate(lines) if n % 3 == 0])
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(exports, "log_lines", lambda *a: _counted(tables.log_lines(*a), "value", seen))
+    out = os.path.join(scratch, "files")
+    got = {r["file_path"]: tuple(r)[1:] for r in exports.log_file_restore(spark, scratch, out).collect()}
+    whole = {path: content.encode() for path, content in text.items()}
+    assert got == {path: (content.count(b"\n"), True, len(content), hashlib.sha256(content).hexdigest()) for path, content in whole.items()} | {
+        "lost.log": (2, False, None, None),
+        "gap.log": (2, False, None, None),
+        None: (1, False, None, None),
+        "none.log": (1, None, None, None),
+    }
+    assert _written_files(out) == whole
+    assert seen.value == 2 * len(batch)  # once for the sizes and once for the texts
 
 
 def test_masked_lines_can_be_put_back(spark):
