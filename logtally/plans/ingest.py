parsed_lines_upsert: merge all weeks in one pass over the lines

Symptom: The query scanned the delivered lines once for the list of weeks and then again for every week, so reading grew with the lines times the weeks.
Evidence: 135,000 lines of six weeks, some without a shipping time, gave 1,212,997 rows read; 1,350,000 lines gave 11,792,441 rows and 37 stages.
Fix: upsert_deliveries also takes a column that names each row's batch and merges all batches at once. Each batch still has its own commit and can be replaced alone; readers leave out replaced batches. Lines are shuffled before they are summed up, which spares a sort.
Effect: at 1 GB of input CPU 478 -> 419 s, shuffle 4.14 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 1.96 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1787 -> 2254 s, shuffle 25.09 -> 26.71 GB, spill 0.00 -> 0.00 GB, read 40.44 -> 12.10 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 470 -> 605 s, shuffle 4.14 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 1.96 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import strip_bom
@@ -110,20 +110,29 @@ UPSERT_SCHEMA = (
 )
 
 
-def upsert_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_key: str) -> None:
-    """Merge one batch of deliveries: its per-key summary replaces any earlier commit of ``batch_key``.
+def upsert_deliveries(spark: SparkSession, batch: DataFrame, root: str, batch_key: str | Column) -> None:
+    """Merge deliveries into the keyed table: a batch's per-key summary replaces any earlier commit of that batch.
 
-    Batches must not share line ids (for example one batch per shipping day), so
-    delivery counts add across batches.
+    ``batch_key`` names the batch. To merge many batches in one pass, give a column
+    that names the batch of each row. Batches must not share line ids (for example
+    one batch per shipping day), so delivery counts add across batches.
     """
-    summary = batch.groupBy(*KEY).agg(
+    many = isinstance(batch_key, Column)
+    keys = [*KEY, "batch_key"] if many else KEY
+    deliveries = batch.withColumn("batch_key", batch_key) if many else batch
+    # Line ids hardly repeat, so a summary before the shuffle would only add a sort of all texts.
+    summary = deliveries.repartition(*keys, "line_id").groupBy(*keys).agg(
         F.min("host").alias("host"),
         F.max("value").alias("value"),
         F.count_distinct("line_id").alias("deliveries"),
         F.min("shipped_at").alias("first_shipped_at"),
         F.max("shipped_at").alias("last_shipped_at"),
     )
-    CommitLog(spark, root).write_batch(summary, batch_key=batch_key)
+    log = CommitLog(spark, root)
+    if many:
+        log.write_batches(summary)
+    else:
+        log.write_batch(summary, batch_key=batch_key)
 
 
 def upserted_table(spark: SparkSession, root: str) -> DataFrame:
@@ -141,21 +150,13 @@ def upserted_table(spark: SparkSession, root: str) -> DataFrame:
 def parsed_lines_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, batch_days: int = 7
 ) -> DataFrame:
-    """Apply log_lines batch by batch, one batch per ``batch_days`` of shipping time (UTC), plus
-    one batch for deliveries without a shipping time."""
+    """Apply log_lines in batches, one per ``batch_days`` of shipping time (UTC), plus one batch for
+    deliveries without a shipping time. All batches are merged in one pass, each with its own commit."""
     root = root or new_job_dir(spark, "keyed-lines")
     deliveries = tables.log_lines(spark, data_dir)
     day = F.floor(F.unix_seconds("shipped_at") / 86400).cast("int")
-    starts = deliveries.select((day - F.pmod(day, F.lit(int(batch_days)))).alias("start")).distinct().orderBy("start")
-    for start in [r["start"] for r in starts.collect()]:
-        if start is None:
-            batch, name = deliveries.where(F.col("shipped_at").isNull()), "unshipped"
-        else:
-            # Plain bounds on the column, so that the scan can skip other weeks.
-            low, high = (F.timestamp_seconds(F.lit(d * 86400)) for d in (start, start + batch_days))
-            batch = deliveries.where((F.col("shipped_at") >= low) & (F.col("shipped_at") < high))
-            name = str(dt.date(1970, 1, 1) + dt.timedelta(days=start))
-        upsert_deliveries(spark, batch, root, batch_key=name)
+    start = F.date_from_unix_date(day - F.pmod(day, F.lit(int(batch_days))))
+    upsert_deliveries(spark, deliveries, root, batch_key=F.coalesce(start.cast("string"), F.lit("unshipped")))
     return upserted_table(spark, root)
 
 

@@ -8,6 +8,9 @@ latest commit, so
 * a job stopped mid-batch leaves an uncommitted folder that nothing reads;
 * re-running a batch replaces its rows instead of adding to them;
 * nothing is ever deleted or overwritten.
+
+One attempt can hold many batches, each with a commit row of its own, so that a
+backlog is written in one pass and every batch can still be replaced alone.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "batch_key string, batch_order long, path string, committed_at timestamp"
@@ -49,10 +52,23 @@ class CommitLog:
         rows.write.mode("errorifexists").parquet(path)
         if sources is not None:
             sources.write.mode("errorifexists").parquet(os.path.join(self.root, "sources", attempt))
-        record = [(batch_key, int(batch_order), path, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commit([batch_key], batch_order, path)
+        return path
+
+    def write_batches(self, rows: DataFrame) -> str:
+        """Write many batches as one attempt and commit them together; ``batch_key`` names the batch of each row."""
+        path = os.path.join(self.root, "data", f"attempt-{uuid.uuid4().hex}")
+        found = Observation()
+        rows.observe(found, F.collect_set("batch_key").alias("keys")).write.mode("errorifexists").parquet(path)
+        if found.get["keys"]:
+            self._commit(sorted(found.get["keys"]), 0, path)
         return path
 
+    def _commit(self, batch_keys: list[str], batch_order: int, path: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        records = [(key, int(batch_order), path, now) for key in batch_keys]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+
     def sources(self, schema: str) -> DataFrame:
         """The ``sources`` records of the committed attempts."""
         names = [os.path.basename(r["path"]) for r in self.commits().select("path").collect()]
@@ -64,10 +80,18 @@ class CommitLog:
 
     def read(self, schema: str) -> DataFrame:
         """All committed rows (latest attempt per batch key)."""
-        paths = [r["path"] for r in self.commits().select("path").collect()]
-        if not paths:
+        latest = {r["batch_key"]: r["path"] for r in self.commits().collect()}
+        if not latest:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = set(latest.values())
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select("path", "batch_key").collect()
+        replaced = {f"{os.path.basename(p)}/{key}" for p, key in log if p in paths and latest[key] != p}
+        if not replaced:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # These batches share an attempt with others that still count.
+        rows = self.spark.read.schema(f"{schema}, batch_key string").parquet(*paths)
+        attempt = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        return rows.where(~F.concat_ws("/", attempt, "batch_key").isin(*replaced)).drop("batch_key")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -103,6 +103,65 @@ def test_upsert_replay_and_order(spark, mid_dir, scratch):
     assert len(CommitLog(spark, one).commits().collect()) == 2
 
 
+def test_upsert_of_many_batches_reads_deliveries_once(spark, scratch, monkeypatch):
+    # Made-up deliveries: copies in one week and over weeks, a repeated id, lost texts, no shipping time, no key.
+    def at(day):
+        return dt.datetime(2026, 10, day, 12, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "h", "f", 0, None, at(1)),
+        (2, "h", "f", 0, "a", at(2)),
+        (2, "h", "f", 0, "a", at(2)),
+        (3, "h", "f", 0, "a", at(20)),
+        (4, "h", "f", 0, "a", None),
+        (5, "h", "f", 9, None, at(9)),
+        (6, "h", None, 9, "b", at(9)),
+        (7, None, "g", None, "", None),
+        (None, "h", "g", 5, "c", at(20)),
+    ]
+    spark.createDataFrame(rows, tables.LOG_LINES_SCHEMA).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    deliveries = tables.log_lines(spark, scratch)
+    counted = deliveries.withColumn("value", F.udf(count, "string").asNondeterministic()("value"))
+    monkeypatch.setattr(tables, "log_lines", lambda *a: counted)
+    root = os.path.join(scratch, "keyed")
+
+    def found(table):
+        times = [F.unix_seconds(c).alias(c) for c in ("first_shipped_at", "last_shipped_at")]
+        return sorted(map(tuple, table.select("file_path", "byte_offset", "host", "value", "deliveries", *times).collect()), key=str)
+
+    s = {day: int(at(day).timestamp()) for day in (1, 9, 20)}
+    expected = sorted([
+        ("f", 0, "h", "a", 4, s[1], s[20]),
+        ("f", 9, "h", None, 1, s[9], s[9]),
+        (None, 9, "h", "b", 1, s[9], s[9]),
+        ("g", None, None, "", 1, None, None),
+        ("g", 5, "h", "c", 0, s[20], s[20]),
+    ], key=str)
+    table = ig.parsed_lines_upsert(spark, scratch, root)
+    assert seen.value == len(rows)
+    assert found(table) == expected
+    keys = {r["batch_key"] for r in CommitLog(spark, root).commits().collect()}
+    assert keys == {"2026-10-01", "2026-10-08", "2026-10-15", "unshipped"}
+    # One batch again changes nothing; with other rows it replaces only its own.
+    ig.upsert_deliveries(spark, deliveries.where(F.col("shipped_at").isNull()), root, "unshipped")
+    assert found(ig.upserted_table(spark, root)) == expected
+    ig.upsert_deliveries(spark, deliveries.where("false"), root, "unshipped")
+    without = [("f", 0, "h", "a", 3, s[1], s[20]), *(row for row in expected if row[:2] not in {("f", 0), ("g", None)})]
+    assert found(ig.upserted_table(spark, root)) == sorted(without, key=str)
+    assert found(ig.parsed_lines_upsert(spark, scratch, root)) == expected
+
+
+def test_upsert_of_no_deliveries(spark, scratch):
+    spark.createDataFrame([], tables.LOG_LINES_SCHEMA).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    assert ig.parsed_lines_upsert(spark, scratch, os.path.join(scratch, "keyed")).count() == 0
+
+
 def _late_feed(spark, folder):
     """Made-up errors of one file and minute: partition 1 arrives up to eight days after partition 0, with copies."""
     start = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
